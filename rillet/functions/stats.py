@@ -89,6 +89,8 @@ def mean_interval(grouped_df, value: Column, min_n: int = 10):
     mean -/+ t * s / sqrt(n); below that, lower is the minimum and upper is NULL.
     Only the per-group aggregate row goes through Python (for the t quantile).
     """
+    from rillet.session import ship_package
+    ship_package(grouped_df.session if hasattr(grouped_df, "session") else grouped_df._df.sparkSession)
     agg = grouped_df.agg(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
