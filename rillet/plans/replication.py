@@ -148,7 +148,7 @@ def backfill_range(spark: SparkSession, base: str, lo: int | None = None, hi: in
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "nullValue": "", "emptyValue": '""'}
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "nullValue": ""}
 
 
 def chunked_export(spark: SparkSession, base: str, width: int = 200_000, out_dir: str | None = None,
