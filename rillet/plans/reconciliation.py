@@ -27,6 +27,11 @@ def cell_diff(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.cell_diff(src, tgt, TRIPS_KEY)
 
 
+def cell_diff_keys(spark: SparkSession, base: str) -> DataFrame:
+    """The ``id, column_name`` pairs of :func:`cell_diff` (differing cells and marker rows)."""
+    return cell_diff(spark, base).select("id", "column_name")
+
+
 def sampled_diff(spark: SparkSession, base: str, exclude: list[str] | None = None,
                  width: int = 200, start_share: float = 0.2) -> DataFrame:
     """Cell diff on the id window [s, s + 200], s = floor(0.2 * largest target id).
@@ -140,18 +145,20 @@ select table_name, ps prev_start, pe prev_end, s next_start, e next_end,
 from l where pe is not null and s <> pe + 1
 """
 
-TRIPS_RULES = [
-    ("row_count", F.count(F.lit(1)), "greater", 0),
-    ("null_fare", F.count_if(F.col("fare").isNull()), "less", 10000),
-    ("negative_fare", F.count_if(F.col("fare") < 0), "equal", 0),
-    ("open_trips", F.count_if(F.year("end_at") == 9999), "less", 50000),
-    ("repeated_ids", F.count(F.lit(1)) - F.count_distinct("id"), "equal", 0),
-]
+def trips_profile_rules():
+    """(rule_name, measure, operator, threshold) for the trips table."""
+    return [
+        ("row_count", F.count(F.lit(1)), "greater", 0),
+        ("null_fare", F.count_if(F.col("fare").isNull()), "less", 10000),
+        ("negative_fare", F.count_if(F.col("fare") < 0), "equal", 0),
+        ("open_trips", F.count_if(F.year("end_at") == 9999), "less", 50000),
+        ("repeated_ids", F.count(F.lit(1)) - F.count_distinct("id"), "equal", 0),
+    ]
 
 
 def threshold_checks(spark: SparkSession, base: str) -> DataFrame:
     """Evaluate the trips profile rules: measure against threshold by greater, less or equal."""
-    return reconcile.threshold_checks(spark, read_table(spark, base, "trips"), TRIPS_RULES)
+    return reconcile.threshold_checks(spark, read_table(spark, base, "trips"), trips_profile_rules())
 
 
 THRESHOLD_CHECKS_SQL = """
@@ -229,3 +236,44 @@ def onboard_tables(spark: SparkSession, base: str) -> DataFrame:
     """Replication specs derived from the schemas of the source tables."""
     names = ["trips", "job_runs", "table_counts", "price_ticks", "card_sales", "heart_records"]
     return profile.onboard_tables(spark, {n: read_table(spark, base, n) for n in names})
+
+
+# Shared trips columns compared against the replica (replica values cast to trips' types).
+_SHARED = ["created_at", "updated_at", "rider_id", "vehicle_id", "city", "status", "fare", "distance_km",
+           "start_lat", "start_lon", "end_at", "notes"]
+_ALIGNED_CTE = """
+with l as (select * from trips where id is not null),
+r as (select id, created_at, updated_at, rider_id, try_cast(vehicle_id as bigint) vehicle_id, city, status, fare,
+             distance_km, start_lat, start_lon, end_at, notes from trips_replica where id is not null),
+ln as (select id, count(*) n from l group by id),
+rn as (select id, count(*) n from r group by id),
+keys as (select coalesce(ln.id, rn.id) id, coalesce(ln.n, 0) ln, coalesce(rn.n, 0) rn
+         from ln full join rn on ln.id = rn.id),
+pairs as (select l.id, """ + ", ".join(f"l.{c} l_{c}, r.{c} r_{c}" for c in _SHARED) + """
+          from l join r on l.id = r.id where l.id in (select id from keys where ln = 1 and rn = 1))
+"""
+
+CELL_DIFF_KEYS_SQL = _ALIGNED_CTE + """
+select id, case when ln > 1 or rn > 1 then '_duplicate_key' when rn = 0 then '_only_in_source'
+                else '_only_in_target' end column_name
+from keys where ln <> 1 or rn <> 1
+""" + "".join(f"\nunion all select id, '{c}' from pairs where l_{c} is distinct from r_{c}" for c in _SHARED)
+
+REPLICA_AUDIT_SQL = _ALIGNED_CTE + """,
+once as (select id, (""" + " or ".join(f"l_{c} is distinct from r_{c}" for c in _SHARED) + """) differs from pairs)
+select (select count(*) from trips) source_rows, (select count(*) from trips_replica) target_rows,
+  (select count(*) from keys where rn > 1) duplicate_ids,
+  (select count(*) from keys where ln > 0 and rn = 0) missing_ids,
+  (select count(*) from keys where rn > 0 and ln = 0) extra_ids,
+  (select count(*) from once where differs) differing_ids,
+  (select count(*) from once where not differs) matched_ids
+"""
+
+_ROWS = "id, " + ", ".join(_SHARED)
+ROW_SET_DIFF_SQL = f"""
+with l as (select distinct {_ROWS} from trips),
+r as (select distinct {_ROWS.replace('vehicle_id', 'try_cast(vehicle_id as bigint) vehicle_id')} from trips_replica)
+select 'source' side, * from (select * from l except select * from r)
+union all
+select 'target' side, * from (select * from r except select * from l)
+"""
