@@ -163,7 +163,8 @@ def forecast_series(spark: SparkSession, base: str, model_dir: str | None = None
     fitted = ml.forecast_series(win)
     model_dir = model_dir or new_work_dir(spark, "forecast_models")
     fitted.write.mode("overwrite").partitionBy("ticker").parquet(model_dir)
-    return spark.read.parquet(model_dir).select("ticker", "windows", "test_mae", "direction_f", "next_value")
+    return spark.read.schema(fitted.schema).parquet(model_dir).select(
+        "ticker", "windows", "test_mae", "direction_f", "next_value")
 
 
 def _complete_heart(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
