@@ -54,8 +54,12 @@ def histograms(df: DataFrame, columns: list[str], buckets: int = 10) -> DataFram
                     (F.col("lo") + (F.col("bucket") + 1) * F.col("width")).alias("hi"), "count"))
 
 
-def approx_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per table and column: exact non-null count and HyperLogLog++ distinct estimate."""
+def approx_profile(tables: dict[str, DataFrame], rsd: float = 0.015) -> DataFrame:
+    """Per table and column: exact non-null count and HyperLogLog++ distinct estimate.
+
+    ``rsd`` 0.015 gives 2^13 registers (about 1.15% standard error, so a 5% bound is over
+    four standard errors) at a fraction of the cost of 2^14.
+    """
     out = None
     for name, df in tables.items():
         fields = df.schema.fields

@@ -22,13 +22,17 @@ BROADCAST_KEY_LIMIT = 20_000_000
 
 
 def change_predicate(change_columns: list[str], mark) -> Column | None:
-    """Rows where any change column is at or after the mark (a NULL compares false)."""
+    """Rows where any change column is at or after the mark (a NULL compares false).
+
+    A plain OR of comparisons, so the parquet scan receives it as a pushed filter and can
+    skip row groups whose statistics lie before the mark.
+    """
     if mark is None or not change_columns:
         return None
     m = F.lit(mark)
     pred = None
     for c in change_columns:
-        p = F.coalesce(F.col(c) >= m, F.lit(False))
+        p = F.col(c) >= m
         pred = p if pred is None else (pred | p)
     return pred
 
