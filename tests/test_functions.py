@@ -222,3 +222,28 @@ def test_city_state(spark):
     c, s = city_state(F.col("s"))
     got = [tuple(r) for r in df.select(c, s).collect()]
     assert got == [("Uxmere", "WH"), ("Big Town", "ZL"), (None, None), (None, None)]
+
+
+def test_t975_column_matches_exact(spark):
+    df = spark.createDataFrame([(d,) for d in [1, 2, 9, 10, 999, 1000, 1001, 5000, 0]], "d long")
+    got = [r[0] for r in df.select(stats.t975_column(F.col("d"))).collect()]
+    want = list(stats.t_quantile(0.975, [1, 2, 9, 10, 999, 1000, 1001, 5000])) + [None]
+    for g, w in zip(got, want):
+        assert (g is None and w is None) or abs(g - w) < 1e-9
+
+
+def test_mean_interval_against_exact(spark, sf001):
+    from rillet.plans import analytics
+    from tests.helpers import duck
+    got = {r["city"]: r for r in analytics.mean_confidence_interval(spark, sf001).collect()}
+    rows = duck(sf001).execute("select city, count(fare), avg(fare::double), stddev_samp(fare::double), "
+                               "min(fare::double) from trips where fare is not null group by city").fetchall()
+    assert len(rows) == len(got)
+    for city, n, mean, s, mn in rows:
+        r = got[city]
+        assert r["n"] == n and abs(r["mean"] - mean) < 1e-9
+        if n >= 10:
+            half = stats.t_quantile(0.975, [n - 1])[0] * s / n ** 0.5
+            assert abs(r["lower"] - (mean - half)) < 1e-9 and abs(r["upper"] - (mean + half)) < 1e-9
+        else:
+            assert abs(r["lower"] - mn) < 1e-9 and r["upper"] is None
