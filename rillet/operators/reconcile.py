@@ -35,15 +35,16 @@ def cast_like(left: DataFrame, right: DataFrame, cols: list[str]) -> list:
     return out
 
 
-def align_by_key(left: DataFrame, right: DataFrame, key: str, cols: list[str]) -> DataFrame:
+def align_by_key(left: DataFrame, right: DataFrame, key: str, cols: list[str], keep_null_keys: bool = False) -> DataFrame:
     """One row per key present on either side: ``key, ln, rn, l, r``.
 
     ``ln``/``rn`` count the key's rows on each side (0 when absent); ``l``/``r`` hold one
-    row of the compared columns (right cast to left types). NULL keys are dropped.
+    row of the compared columns (right cast to left types). NULL keys are dropped, or with
+    ``keep_null_keys`` kept as one unmatched row per side (so totals need no extra scan).
     """
     def reduce(df: DataFrame, exprs: list, n: str, s: str) -> DataFrame:
-        return (df.where(F.col(key).isNotNull())
-                .select(F.col(key), F.struct(*exprs).alias(s))
+        d = df if keep_null_keys else df.where(F.col(key).isNotNull())
+        return (d.select(F.col(key), F.struct(*exprs).alias(s))
                 .groupBy(key).agg(F.count(F.lit(1)).alias(n), F.any_value(s).alias(s)))
 
     lr = reduce(left, [F.col(f"`{c}`") for c in cols], "ln", "l")
@@ -88,21 +89,23 @@ def cell_diff(left: DataFrame, right: DataFrame, key: str, exclude: list[str] |
 def audit_counts(spark: SparkSession, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row: source and target row counts, duplicated, missing, extra, differing and matched keys.
 
-    The keyed figures come from one aggregate over the aligned keys; the row totals (which
-    include NULL keys) from one aggregate per side. Only the audit row reaches the driver.
+    One scan of each side and one aggregate over the aligned keys give every figure; NULL
+    keys count toward the row totals only. Only the audit row reaches the driver.
     """
     cols = shared_columns(left, right, key)
-    a = align_by_key(left, right, key, cols)
-    once = (F.col("ln") == 1) & (F.col("rn") == 1)
+    a = align_by_key(left, right, key, cols, keep_null_keys=True)
+    has_key = F.col(key).isNotNull()
+    once = has_key & (F.col("ln") == 1) & (F.col("rn") == 1)
     differs = F.size(_differences(cols)) > 0
     keyed = a.agg(
-        F.count_if(F.col("rn") > 1).alias("duplicate_ids"),
-        F.count_if((F.col("ln") > 0) & (F.col("rn") == 0)).alias("missing_ids"),
-        F.count_if((F.col("rn") > 0) & (F.col("ln") == 0)).alias("extra_ids"),
+        F.sum("ln").alias("source_rows"), F.sum("rn").alias("target_rows"),
+        F.count_if(has_key & (F.col("rn") > 1)).alias("duplicate_ids"),
+        F.count_if(has_key & (F.col("ln") > 0) & (F.col("rn") == 0)).alias("missing_ids"),
+        F.count_if(has_key & (F.col("rn") > 0) & (F.col("ln") == 0)).alias("extra_ids"),
         F.count_if(once & differs).alias("differing_ids"),
         F.count_if(once & ~differs).alias("matched_ids")).first()
-    row = (left.count(), right.count(), keyed["duplicate_ids"], keyed["missing_ids"], keyed["extra_ids"],
-           keyed["differing_ids"], keyed["matched_ids"])
+    row = (keyed["source_rows"] or 0, keyed["target_rows"] or 0, keyed["duplicate_ids"], keyed["missing_ids"],
+           keyed["extra_ids"], keyed["differing_ids"], keyed["matched_ids"])
     return spark.createDataFrame([row], "source_rows bigint, target_rows bigint, duplicate_ids bigint, "
                                         "missing_ids bigint, extra_ids bigint, differing_ids bigint, matched_ids bigint")
 

@@ -79,13 +79,14 @@ def replicate_table(spark: SparkSession, base: str, job_id: int = TRIPS_JOB_ID,
         row = (n_extracted, 0, target.count(), n_extracted, n_extracted, True, mark)
         return spark.createDataFrame([row], AUDIT_SCHEMA)
 
-    replaced = rep.keyed_semi_count(target, stage, key, n_extracted)
+    target_before = target.count()  # column-free count, answered from file metadata
     version = table.write_version(rep.upsert(target, stage, key, n_extracted))
     new_target = spark.read.parquet(version)
     counts = new_target.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(rep.change_predicate(change, mark) if change else rep.key_predicate(key, mark)
                    if mark is not None else F.lit(True)).alias("delta")).first()
+    replaced = target_before - (counts["n"] - n_extracted)  # old rows not carried into the new version
     passed = n_extracted <= counts["delta"]
     nxt = mark
     if passed and n_extracted > 0:
