@@ -41,3 +41,14 @@ def epoch_millis_to_ntz(millis: Column) -> Column:
 def seconds_between(end: Column, start: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero (negative when end is earlier)."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def ntz_lit(value) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal for a Python datetime (no session zone involved)."""
+    return F.expr(f"timestamp_ntz'{value.isoformat(sep=' ')}'")
+
+
+def typed_lit(value) -> Column:
+    """A literal for a mark: wall-clock timestamps for datetimes, plain literals otherwise."""
+    import datetime as _dt
+    return ntz_lit(value) if isinstance(value, _dt.datetime) else F.lit(value)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.times import ntz_lit, typed_lit
+
 LOADER_TIME = "_sdc_batched_at"
 WAREHOUSE_TEXT_WIDTH = 4000
 BROADCAST_KEY_LIMIT = 20_000_000
@@ -29,7 +31,7 @@ def change_predicate(change_columns: list[str], mark) -> Column | None:
     """
     if mark is None or not change_columns:
         return None
-    m = F.lit(mark)
+    m = typed_lit(mark)
     pred = None
     for c in change_columns:
         p = F.col(c) >= m
@@ -39,7 +41,7 @@ def change_predicate(change_columns: list[str], mark) -> Column | None:
 
 def key_predicate(key: str, mark) -> Column | None:
     """Rows whose key is strictly above the mark."""
-    return None if mark is None else F.col(key) > F.lit(mark)
+    return None if mark is None else F.col(key) > typed_lit(mark)
 
 
 def exclude_columns(df: DataFrame, excluded: list[str], key: str | None = None) -> DataFrame:
@@ -59,7 +61,7 @@ def shape_like(stage: DataFrame, target: T.StructType, batch_time: dt.datetime,
     cols = []
     for f in target.fields:
         if f.name == LOADER_TIME:
-            c = F.lit(batch_time).cast(f.dataType)
+            c = ntz_lit(batch_time).cast(f.dataType)
         elif f.name in stage.columns:
             c = F.col(f"`{f.name}`").cast(f.dataType)
             if isinstance(f.dataType, T.StringType):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.times import ntz_lit
 from rillet.operators import replicate as rep
 from rillet.session import new_work_dir, read_table
 
@@ -217,7 +218,7 @@ def archive_finished_runs(spark: SparkSession, base: str, cutoff: dt.datetime =
     runs = read_table(spark, base, "job_runs")
     finished = F.upper(F.trim(F.col("status"))).isin("DONE", "FAIL")
     started = F.col("start_time").try_cast("timestamp_ntz")
-    archived = F.coalesce(finished & (started < F.lit(cutoff)), F.lit(False))
+    archived = F.coalesce(finished & (started < ntz_lit(cutoff)), F.lit(False))
     runs.where(archived).write.mode("append").parquet(f"{out_dir}/archive")
     runs.where(~archived).write.mode("overwrite").parquet(f"{out_dir}/active")
     return spark.read.parquet(f"{out_dir}/archive")
