@@ -161,7 +161,7 @@ def identify_documents(spark: SparkSession, tables: str) -> DataFrame:
     return identify(read_table(spark, tables, "documents"))
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose language is recognised with at least ``min_score``."""
     held = F.coalesce(held_out(), F.lit(False))
     model = fit(docs.where(~held).select(F.col("doc_id").alias("id"), "text", "lang"))
