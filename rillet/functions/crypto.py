@@ -14,7 +14,7 @@ def encrypt_text(col: Column, key: bytes) -> Column:
     """
     _check_key(key)
     raw = F.aes_encrypt(F.encode(col, "UTF-8"), F.lit(key), F.lit("CBC"), F.lit("PKCS"))
-    return F.translate(F.base64(raw), "+/", "-_")
+    return F.translate(F.base64(raw), "+/\r\n", "-_")  # without the line breaks of long values
 
 
 def decrypt_text(col: Column, key: bytes) -> Column:

@@ -11,9 +11,9 @@ def kv_entries(col: Column) -> Column:
 
     Segments split on ';' and empty ones are dropped; each splits at its first ':' (the
     value keeps later colons; no colon gives a NULL value). When a key repeats the last
-    segment wins. Keys and values are not trimmed.
+    segment wins. Keys and values are not trimmed. NULL text gives an empty array.
     """
-    segs = F.filter(F.split(col, ";"), lambda s: s != "")
+    segs = F.filter(F.split(F.coalesce(col, F.lit("")), ";"), lambda s: s != "")
     entries = F.transform(segs, lambda s: F.struct(
         F.when(F.instr(s, ":") > 0, F.substring_index(s, ":", 1)).otherwise(s).alias("key"),
         F.when(F.instr(s, ":") > 0, s.substr(F.instr(s, ":") + 1, F.lit(1 << 30))).alias("value")))

@@ -5,11 +5,8 @@ from __future__ import annotations
 import functools
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 
 def _betacf(a, b, x, iters=300):
@@ -74,16 +71,6 @@ def t_quantile(p: float, df) -> np.ndarray:
     return (lo + hi) / 2
 
 
-@pandas_udf(DoubleType())
-def t975(df: pd.Series) -> pd.Series:
-    """0.975 quantile of Student's t for each degrees-of-freedom value (NULL stays NULL)."""
-    out = pd.Series(np.nan, index=df.index)
-    ok = df.notna() & (df > 0)
-    if ok.any():
-        out[ok] = t_quantile(0.975, df[ok].to_numpy(dtype=float))
-    return out
-
-
 _Z975 = 1.959963984540054
 _TABLE_MAX_DF = 1000
 

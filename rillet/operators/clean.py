@@ -79,18 +79,15 @@ def clean_column_names(df: DataFrame, prefix: str = "") -> DataFrame:
     return df.toDF(*new)
 
 
-def json_member_names(df: DataFrame, json_col: str, max_names: int = 1000) -> list[str]:
+def json_member_names(df: DataFrame, json_col: str) -> list[str]:
     """Distinct member names of the JSON objects in a column, in order of first appearance.
 
-    One distributed pass; only the (bounded) list of names reaches the driver.
+    One distributed pass; only the names, which become columns, reach the driver.
     """
     keyed = (df.select(F.monotonically_increasing_id().alias("_row"), F.col(json_col).alias("_j"))
              .select("_row", F.posexplode(F.json_object_keys("_j")).alias("_pos", "_name"))
              .groupBy("_name").agg(F.min(F.struct("_row", "_pos")).alias("_first")))
-    rows = keyed.orderBy("_first").limit(max_names + 1).collect()
-    if len(rows) > max_names:
-        raise ValueError(f"more than {max_names} distinct members in {json_col}; keep them as a map")
-    return [r["_name"] for r in rows]
+    return [r["_name"] for r in keyed.orderBy("_first").collect()]
 
 
 def spread_json(df: DataFrame, json_col: str, names: list[str], prefix: str = "") -> list:

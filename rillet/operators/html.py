@@ -32,7 +32,7 @@ def cards(html: Column, start: str = CARD_START) -> Column:
 
 def card_texts(card: Column) -> Column:
     """Text runs between tags, trimmed, empty ones dropped, entities left as written."""
-    return F.filter(F.transform(F.regexp_extract_all(card, F.lit(">([^<]*)<"), 1), lambda t: F.trim(t)),
+    return F.filter(F.transform(F.regexp_extract_all(card, F.lit(">([^<]*)<"), 1), lambda t: F.regexp_replace(t, r"^\s+|\s+$", "")),
                     lambda t: t != "")
 
 
@@ -146,7 +146,10 @@ def page_links(pages: DataFrame) -> DataFrame:
                     continue
                 seen = set()
                 for href in _walk(html).links:
-                    link = urljoin(url or "", href)
+                    try:
+                        link = urljoin(url or "", href)
+                    except ValueError:  # not a link that can be resolved
+                        continue
                     if link not in seen:
                         seen.add(link)
                         rows.append((pid, link))

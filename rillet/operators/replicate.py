@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.times import ntz_lit, typed_lit
+from rillet.session import path_exists
 
 LOADER_TIME = "_sdc_batched_at"
 WAREHOUSE_TEXT_WIDTH = 4000
-BROADCAST_KEY_LIMIT = 20_000_000
 
 
 def change_predicate(change_columns: list[str], mark) -> Column | None:
@@ -72,25 +72,14 @@ def shape_like(stage: DataFrame, target: T.StructType, batch_time: dt.datetime,
     return stage.select(*cols)
 
 
-def _key_side(keys: DataFrame, key: str, key_count: int) -> DataFrame:
-    """The key column of a delta; broadcast only when its counted size is under a fixed limit."""
-    k = keys.select(key)
-    return F.broadcast(k) if key_count <= BROADCAST_KEY_LIMIT else k
-
-
-def keyed_anti(target: DataFrame, keys: DataFrame, key: str, key_count: int) -> DataFrame:
+def keyed_anti(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Target rows whose key is not among ``keys`` (NULL keys never match)."""
-    return target.join(_key_side(keys, key, key_count), key, "left_anti")
-
-
-def keyed_semi_count(target: DataFrame, keys: DataFrame, key: str, key_count: int) -> int:
-    """Number of target rows whose key is among ``keys``."""
-    return target.join(_key_side(keys, key, key_count), key, "left_semi").count()
+    return target.join(keys.select(key), key, "left_anti")
 
 
-def upsert(target: DataFrame, stage: DataFrame, key: str, stage_count: int) -> DataFrame:
+def upsert(target: DataFrame, stage: DataFrame, key: str) -> DataFrame:
     """Delete target rows whose key is staged, then insert all staged rows (by name)."""
-    return keyed_anti(target, stage, key, stage_count).unionByName(stage, allowMissingColumns=True)
+    return keyed_anti(target, stage, key).unionByName(stage, allowMissingColumns=True)
 
 
 def next_mark(extracted: DataFrame, change_columns: list[str], old_mark):
@@ -137,10 +126,9 @@ class VersionedTable:
             .coalesce(1).write.mode("errorifexists").text(f"{self.root}/_log/{seq}-{uuid.uuid4().hex[:8]}")
 
     def latest_state(self) -> dict | None:
-        try:
-            log = self.spark.read.text(f"{self.root}/_log/*")
-        except Exception:
+        if not path_exists(self.spark, f"{self.root}/_log"):
             return None
+        log = self.spark.read.text(f"{self.root}/_log/*")
         rows = log.select(F.get_json_object("value", "$.published_at").alias("t"), "value") \
             .orderBy(F.desc("t")).limit(1).collect()
         return json.loads(rows[0]["value"]) if rows else None

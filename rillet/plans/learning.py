@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rillet.operators import learning as ml
 from rillet.operators.payloads import forum_posts
 from rillet.plans.extraction import post_text
-from rillet.session import new_work_dir, read_table, work_root
+from rillet.session import new_work_dir, path_exists, read_table, work_root
 
 HEART_KEY, HEART_LABEL = "record_id", "target"
 DEFAULT_SEED = 42
@@ -279,11 +279,10 @@ def score_with_saved_model(spark: SparkSession, base: str, entity: str = "heart"
     """
     df, feats = _complete_heart(spark, base)
     path = f"{root or models_root(spark)}/{entity}"
-    try:
+    model, meta = None, None
+    if path_exists(spark, f"{path}/meta"):
         model = PipelineModel.load(f"{path}/pipeline")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    except Exception:
-        model, meta = None, None
     if model is None:
         pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="raw"),
                                 StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

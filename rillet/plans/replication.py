@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.times import ntz_lit
 from rillet.operators import replicate as rep
-from rillet.session import new_work_dir, read_table
+from rillet.session import new_work_dir, path_exists, read_table
 
 TRIPS_JOB_ID = 101
 
@@ -81,7 +81,7 @@ def replicate_table(spark: SparkSession, base: str, job_id: int = TRIPS_JOB_ID,
         return spark.createDataFrame([row], AUDIT_SCHEMA)
 
     target_before = target.count()  # column-free count, answered from file metadata
-    version = table.write_version(rep.upsert(target, stage, key, n_extracted))
+    version = table.write_version(rep.upsert(target, stage, key))
     new_target = spark.read.parquet(version)
     counts = new_target.agg(
         F.count(F.lit(1)).alias("n"),
@@ -123,17 +123,19 @@ def backfill_range(spark: SparkSession, base: str, lo: int | None = None, hi: in
 
     Defaults: lo = smallest trips id, hi = lo + 199,999. Rows of the range already in the
     copy (duplicates and rows deleted at the source included) are replaced, so reruns
-    give the same target.
+    give the same target. Once ``target_root`` has a published version, the next range
+    starts from it, so earlier ranges stay loaded.
     """
     batch_time = batch_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     source = read_table(spark, base, "trips")
-    old = read_table(spark, base, "trips_replica")
+    table = rep.VersionedTable(spark, target_root or new_work_dir(spark, "replica_trips_backfill"))
+    published = table.current()
+    old = read_table(spark, base, "trips_replica") if published is None else published
     if lo is None:
         lo = source.agg(F.min("id")).first()[0]
     if hi is None:
         hi = lo + 199_999
     in_range = F.col("id").between(lo, hi)
-    table = rep.VersionedTable(spark, target_root or new_work_dir(spark, "replica_trips_backfill"))
     kept = old.where(~in_range | F.col("id").isNull())
     loaded = rep.shape_like(source.where(in_range), old.schema, batch_time)
     version = table.write_version(kept.unionByName(loaded))
@@ -180,12 +182,11 @@ def chunked_export(spark: SparkSession, base: str, width: int = 200_000, out_dir
     src_counts = keyed.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("source_rows"))
 
     def exported_counts():
-        try:
-            schema = T.StructType(list(source.schema.fields) + [T.StructField("chunk_id", T.LongType())])
-            back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(out_dir)
-            return back.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("exported_rows"))
-        except Exception:
+        if not path_exists(spark, out_dir):
             return spark.createDataFrame([], "chunk_id bigint, exported_rows bigint")
+        schema = T.StructType(list(source.schema.fields) + [T.StructField("chunk_id", T.LongType())])
+        back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(out_dir)
+        return back.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("exported_rows"))
 
     def report():
         return (chunks.join(src_counts, "chunk_id", "left").join(exported_counts(), "chunk_id", "left")
@@ -200,6 +201,10 @@ def chunked_export(spark: SparkSession, base: str, width: int = 200_000, out_dir
             break
         (keyed.where(F.col("chunk_id").isin(bad)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("chunk_id").options(**CSV_OPTIONS).csv(out_dir))
+    else:
+        bad = [r["chunk_id"] for r in report().where(~F.col("verified")).select("chunk_id").collect()]
+        if bad:
+            raise RuntimeError(f"chunks whose exported counts still differ after {max_tries} tries: {bad}")
     return spark.createDataFrame(report().collect(), "chunk_id bigint, start_key bigint, end_key bigint, "
                                                      "source_rows bigint, exported_rows bigint, verified boolean")
 
@@ -211,14 +216,17 @@ def archive_finished_runs(spark: SparkSession, base: str, cutoff: dt.datetime =
                           out_dir: str | None = None) -> DataFrame:
     """Move finished runs started before the cutoff into an archive; rewrite the active log.
 
-    Writes ``archive`` (appended) and a new ``active`` version below ``out_dir``; returns
-    the archived runs.
+    Writes ``archive`` and a new ``active`` version below ``out_dir``; returns the archived
+    runs. Runs that the archive already holds are not added again.
     """
     out_dir = out_dir or new_work_dir(spark, "job_runs_archive")
     runs = read_table(spark, base, "job_runs")
     finished = F.upper(F.trim(F.col("status"))).isin("DONE", "FAIL")
     started = F.col("start_time").try_cast("timestamp_ntz")
     archived = F.coalesce(finished & (started < ntz_lit(cutoff)), F.lit(False))
-    runs.where(archived).write.mode("append").parquet(f"{out_dir}/archive")
+    moved = runs.where(archived)
+    if path_exists(spark, f"{out_dir}/archive"):
+        moved = moved.join(spark.read.parquet(f"{out_dir}/archive").select("job_instance_id"), "job_instance_id", "left_anti")
+    moved.select(runs.columns).write.mode("append").parquet(f"{out_dir}/archive")
     runs.where(~archived).write.mode("overwrite").parquet(f"{out_dir}/active")
     return spark.read.parquet(f"{out_dir}/archive")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rillet.sources import landed
 from rillet.streaming import cdc
 from rillet.streaming import jobs
-from rillet.session import new_work_dir, read_table
+from rillet.session import new_work_dir, path_exists, read_table
 
 
 def _dirs(spark: SparkSession, name: str, root: str | None) -> str:
@@ -69,20 +69,22 @@ SALE_MEMBERS = [("ATHLETE", "athlete"), ("PRICE", "price"), ("SERIALNO.", "seria
 
 
 def ingest_new_files(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Load each landed sales JSON file once (earliest landing), tracked by a ledger of file names."""
+    """Load each landed sales JSON file once (earliest landing), tracked by a ledger of file names.
+
+    Files that do not parse are listed with their error under ``rejected``.
+    """
     d = _dirs(spark, "sales_ingest", root)
     ledger, sales = f"{d}/ledger", f"{d}/sales"
 
     def load(df: DataFrame, batch_id: int) -> None:
         files = df.where(F.col("folder") == SALES_FOLDER)
         first = landed.latest_landing(files, earliest=True)
-        try:
+        if path_exists(spark, ledger):
             seen = spark.read.parquet(ledger).where(F.col("batch_id") != batch_id).select("file_name")
             first = first.join(seen, "file_name", "left_anti")
-        except Exception:
-            pass
         first = first.persist()
-        elems, _ = landed.json_elements(first, ["file_name"])
+        elems, broken = landed.json_elements(first, ["file_name"])
+        broken.write.mode("overwrite").parquet(f"{d}/rejected/batch_id={batch_id}")
         m = F.from_json("element", "map<string,string>")
         elems.select("file_name", F.col("element_index").alias("record_index"),
                      *[m[k].alias(c) for k, c in SALE_MEMBERS]) \

@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.session import is_folder, path_exists
 from rillet.streaming import cdc
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table stored as parquet files in ``base`` read as a stream of new files."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``name`` of ``base``, one parquet file or a folder of part files, as a stream of new files."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    r = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(base)
+    if is_folder(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(base)  # a stream reads folders only
 
 
 def run(query_builder, checkpoint: str, trigger: str = "availableNow"):
@@ -107,10 +110,9 @@ def current_state(spark: SparkSession, base: str, state: str, checkpoint: str, t
 
 
 def _latest_version(spark: SparkSession, state: str) -> str | None:
-    try:
-        v = spark.read.parquet(state).agg(F.max("version")).first()[0]
-    except Exception:
+    if not path_exists(spark, state):
         return None
+    v = spark.read.parquet(state).agg(F.max("version")).first()[0]
     return None if v is None else f"{state}/version={int(v):012d}"
 
 

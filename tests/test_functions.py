@@ -129,7 +129,7 @@ def test_width_rule(spark):
 def test_upsert_small(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "z")], "id int, v string")
     stage = spark.createDataFrame([(2, "c"), (2, "d"), (3, "e")], "id int, v string")
-    got = sorted(map(tuple, replicate.upsert(target, stage, "id", 3).collect()), key=repr)
+    got = sorted(map(tuple, replicate.upsert(target, stage, "id").collect()), key=repr)
     assert got == sorted([(1, "a"), (2, "c"), (2, "d"), (3, "e"), (None, "z")], key=repr)
 
 
