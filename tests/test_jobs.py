@@ -53,7 +53,9 @@ def test_backfill_is_idempotent(spark, sf001):
     root = new_work_dir(spark, "t-backfill")
     a = replication.backfill_range(spark, sf001, 100, 900, target_root=root).first()
     b = replication.backfill_range(spark, sf001, 100, 900, target_root=root).first()
-    assert a == b and a["passed"]
+    # the second run finds the rows that the first one loaded, and leaves as many
+    assert a["passed"] and b["passed"] and b["target_before"] == a["target_after"] == b["target_after"]
+    assert a["source_rows"] == b["source_rows"]
 
 
 def test_chunks_cover_each_key_once(spark, sf001):
