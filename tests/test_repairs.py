@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rillet.functions import crypto, kv, prices
 from rillet.operators import analytics, html
 from rillet.plans import replication, streams
+from rillet.sources import files
 
 
 def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
@@ -52,3 +53,10 @@ def test_small_functions(spark):
 def test_malformed_link_is_skipped(spark):
     page = spark.createDataFrame([(1, "http://a.example/", "<a href='http://[x'>a</a><a href='b'>b</a>")], "page_id long, url string, html string")
     assert [r.link for r in html.page_links(page).collect()] == ["http://a.example/b"]
+
+
+def test_workbooks_of_any_name_come_back(spark, tmp_path):
+    rows = [("_a", "1"), (".b", "2"), ("", "3"), ("c/d e%", "4")]
+    files.write_workbooks(spark.createDataFrame(rows, "name string, v string"), f"{tmp_path}/books", "name").collect()
+    got = files.read_workbooks(spark, f"{tmp_path}/books", ["v"]).collect()
+    assert sorted(map(tuple, got)) == sorted(rows)
