@@ -59,23 +59,18 @@ def infer_features(spark: SparkSession, df: DataFrame, label: str, exclude: list
                                        "categorical boolean, task string")
 
 
-def category_levels(df: DataFrame, col: str, max_levels: int = 100_000) -> list:
-    """Distinct non-NULL values sorted by code point (the encoder's fitted levels)."""
-    vals = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_levels + 1).collect()
-    if len(vals) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels")
-    return sorted(r[0] for r in vals)
+def encode_categories(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with the label code of ``col`` and its one-hot array without the first level.
 
-
-def encode_categories(df: DataFrame, col: str, levels: list) -> tuple[Column, Column]:
-    """Label code (0-based position among levels) and one-hot array with the first level dropped."""
-    arr = F.array(*[F.lit(v) for v in levels])
-    code = (F.array_position(arr, F.col(col)) - 1).cast("int")
-    code = F.when(F.col(col).isNotNull(), code)
-    onehot = F.when(code.isNotNull(), F.transform(F.sequence(F.lit(1), F.lit(max(len(levels) - 1, 0))),
-                                                  lambda k: F.when(code == k, 1).otherwise(0))
-                    if len(levels) > 1 else F.array().cast("array<int>"))
-    return code, onehot.cast("array<int>")
+    Levels are the distinct non-NULL values by code point; ``{col}_code`` is the position among
+    them and ``{col}_onehot`` has one element for each but the first. NULL gives NULL for both.
+    """
+    levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())  # as many as the array's elements
+    codes = df.sparkSession.createDataFrame(list(zip(levels, range(len(levels)))), f"`{col}` string, `{col}_code` int")
+    code = F.col(f"{col}_code")
+    places = F.sequence(F.lit(1), F.lit(len(levels) - 1)) if len(levels) > 1 else F.array().cast("array<int>")
+    return df.join(codes, col, "left").withColumn(
+        f"{col}_onehot", F.when(code.isNotNull(), F.transform(places, lambda k: (k == code).cast("int"))))
 
 
 def fit_min_max(df: DataFrame, cols: list[str]) -> dict[str, tuple]:
@@ -206,17 +201,39 @@ def windows(series: DataFrame, n: int = 60, offset: int = 0, min_points_factor:
 # per-series linear forecaster
 
 
-def _fit_ridge(x: np.ndarray, y: np.ndarray, lam: float) -> np.ndarray:
-    xb = np.hstack([x, np.ones((len(x), 1))])
-    reg = lam * np.eye(xb.shape[1])
-    reg[-1, -1] = 0.0
-    return np.linalg.solve(xb.T @ xb + reg, xb.T @ y)
+#: Ridge strengths that are tried; the infinite one forecasts that nothing changes.
+STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0, np.inf)
+
+
+def _fit_ridge(steps: np.ndarray, change: np.ndarray, strength: float) -> np.ndarray:
+    if np.isinf(strength):
+        return np.zeros(steps.shape[1])
+    return np.linalg.solve(steps.T @ steps + strength * np.eye(steps.shape[1]), steps.T @ change)
+
+
+def fit_change(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Coefficients of the inputs ``x`` and an intercept (0) that forecast ``y``.
+
+    The change from the last input is learned from the inputs' distances to it. Each fifth of the
+    windows but the first is forecast from those before it. The ridge strength with the least error is taken
+    among those that beat forecasting no change in every fifth; without one, no change is forecast.
+    """
+    steps, change = x - x[:, -1:], y - x[:, -1]
+    edges = [len(y) * i // 5 for i in range(1, 6)]
+    folds = [(slice(0, a), slice(a, b)) for a, b in zip(edges, edges[1:]) if 0 < a < b]
+    errors = np.array([[np.abs(steps[new] @ _fit_ridge(steps[old], change[old], s) - change[new]).sum() for old, new in folds]
+                       for s in STRENGTHS])
+    good = [i for i in range(len(STRENGTHS)) if folds and (errors[i] < errors[-1]).all()]
+    best = min(good, key=lambda i: errors[i].sum(), default=-1)
+    weights = _fit_ridge(steps, change, STRENGTHS[best])
+    weights[-1] += 1 - weights.sum()
+    return np.append(weights, 0.0)
 
 
 def forecast_series(win: DataFrame, key: str = "ticker", time_col: str = "time_created",
-                    train_share: float = 0.8, ridge: float = 1e-3) -> DataFrame:
-    """Per key: min-max scale on training windows, fit a ridge-regularised linear model on the
-    window inputs, score the later windows, and predict the step after the last point.
+                    train_share: float = 0.8) -> DataFrame:
+    """Per key: min-max scale on training windows, fit a linear model on the
+    window inputs (:func:`fit_change`), score the later windows, and predict the step after the last point.
 
     One Arrow-batched group per key; returns metrics plus the fitted model and scaler.
     """
@@ -232,7 +249,7 @@ def forecast_series(win: DataFrame, key: str = "ticker", time_col: str = "time_c
         lo = min(x[:n_train].min(), y[:n_train].min())
         hi = max(x[:n_train].max(), y[:n_train].max())
         span = hi - lo if hi > lo else 1.0
-        coef = _fit_ridge((x[:n_train] - lo) / span, (y[:n_train] - lo) / span, ridge)
+        coef = fit_change((x[:n_train] - lo) / span, (y[:n_train] - lo) / span)
         pred = (np.hstack([(x - lo) / span, np.ones((n, 1))]) @ coef) * span + lo
         tp, ta = pred[n_train:], y[n_train:]
         mae = float(np.mean(np.abs(tp - ta))) if len(ta) else None

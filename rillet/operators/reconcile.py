@@ -234,3 +234,15 @@ def validation_suite(df: DataFrame, rules: list[tuple[str, F.Column, float]], su
         (F.col("satisfied") / F.lit(float(n_rules))).alias("share"), F.lit(float(suite_min)).alias("min_share"),
         ((F.col("satisfied") / F.lit(float(n_rules))) >= F.lit(suite_min)).alias("passed"))
     return rule_rows.unionByName(suite)
+
+
+def change_summary(df: DataFrame, change_columns: list[str], since: F.Column) -> DataFrame:
+    """``scope, column_name, row_count, min_value, max_value`` of each change column, in one pass.
+
+    Scope ``all`` is every row, ``delta`` the rows for which ``since`` is true.
+    """
+    scopes = {"all": F.lit(True), "delta": F.coalesce(since, F.lit(False))}
+    rows = [F.struct(F.lit(name).alias("scope"), F.lit(c).alias("column_name"), F.count_if(rows).alias("row_count"),
+                     F.min(F.when(rows, F.col(c))).alias("min_value"), F.max(F.when(rows, F.col(c))).alias("max_value"))
+            for name, rows in scopes.items() for c in change_columns]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

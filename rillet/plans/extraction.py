@@ -15,10 +15,12 @@ def _payloads(spark: SparkSession, base: str, source: str) -> DataFrame:
 
 
 def flatten_quotes(spark: SparkSession, base: str, history_dir: str | None = None) -> DataFrame:
-    """Rows of price, volume, high and low per quote payload and ticker; appended to a price history."""
+    """Rows of price, volume, high and low per quote payload and ticker, appended to a price history.
+
+    ``history_dir`` holds the history; by default a new one is started in the work folder.
+    """
     rows = pl.flatten_quotes(_payloads(spark, base, "quotes"))
-    if history_dir is not None:
-        rows.write.mode("append").parquet(history_dir)
+    rows.write.mode("append").parquet(history_dir or new_work_dir(spark, "price_history"))
     return rows
 
 

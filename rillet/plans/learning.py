@@ -54,10 +54,8 @@ def infer_features(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, base: str) -> DataFrame:
     """Trip cities label-encoded in code-point order and one-hot encoded without the first level."""
-    trips = read_table(spark, base, "trips")
-    levels = ml.category_levels(trips, "city")
-    code, onehot = ml.encode_categories(trips, "city", levels)
-    return trips.select("id", "city", code.alias("city_code"), onehot.alias("city_onehot"))
+    trips = read_table(spark, base, "trips").select("id", "city")
+    return ml.encode_categories(trips, "city").select("id", "city", "city_code", "city_onehot")
 
 
 SCALED_FEATURES = ["age", "trestbps", "chol", "thalach", "oldpeak"]

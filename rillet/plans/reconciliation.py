@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.times import ntz_lit
 from rillet.operators import profile, reconcile
-from rillet.session import new_work_dir, read_table
+from rillet.operators.replicate import change_predicate
+from rillet.session import new_work_dir, path_exists, read_table
 
 TRIPS_KEY = "id"
 
@@ -277,3 +282,53 @@ select 'source' side, * from (select * from l except select * from r)
 union all
 select 'target' side, * from (select * from r except select * from l)
 """
+
+
+TRIPS_CHANGES = ["created_at", "updated_at"]
+
+
+def change_summary(spark: SparkSession, base: str, mark: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """Rows, earliest and latest value of the change columns of trips and its copy, in full and since ``mark``."""
+    source, target = (reconcile.change_summary(df, TRIPS_CHANGES, change_predicate(TRIPS_CHANGES, mark)).select(
+        F.lit(system).alias("system"), "*") for system, df in zip(("source", "target"), _pair(spark, base)))
+    return source.union(target)
+
+
+CHANGE_SUMMARY_SQL = """
+with r as (select 'source' as system, created_at, updated_at from trips
+           union all select 'target', created_at, updated_at from trips_replica),
+s as (select *, 'all' as scope from r union all
+      select *, 'delta' from r where created_at >= '2024-10-01' or updated_at >= '2024-10-01'),
+k as (select * from (values ('source'), ('target')) a(system), (values ('all'), ('delta')) b(scope),
+      (values ('created_at'), ('updated_at')) c(column_name))
+select k.system, k.scope, column_name, count(s.system) row_count,
+  min(case column_name when 'created_at' then created_at else updated_at end) min_value,
+  max(case column_name when 'created_at' then created_at else updated_at end) max_value
+from k left join s on k.system = s.system and k.scope = s.scope group by 1, 2, 3
+"""
+
+#: Tables of the source system; the warehouse copy of trips is counted as ``prod.trips``.
+SOURCE_TABLES = ["trips", "change_log", "replication_jobs", "job_runs", "table_counts", "price_ticks", "card_sales",
+                 "listing_pages", "api_payloads", "landed_files", "heart_records", "run_chain", "sealed_trips"]
+
+
+def table_counts(spark: SparkSession, base: str, exclude: list[str] | None = None,
+                 counts_dir: str | None = None) -> DataFrame:
+    """Count every table of both systems, but for ``exclude``, and append the capture to the stored counts.
+
+    ``counts_dir`` holds the stored counts; a new folder starts with those of ``table_counts``.
+    Returns the new capture.
+    """
+    counts_dir = counts_dir or new_work_dir(spark, "table_counts")
+    stored = read_table(spark, base, "table_counts")
+    if not path_exists(spark, counts_dir):
+        stored.write.parquet(counts_dir)
+    capture = (spark.read.schema(stored.schema).parquet(counts_dir).agg(F.max("capture_id")).first()[0] or 0) + 1
+    tables = [("source", t, t) for t in SOURCE_TABLES] + [("target", "prod.trips", "trips_replica")]
+    now = ntz_lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    counts = [read_table(spark, base, stem).agg(F.count("*").alias("row_count")).select(
+        F.lit(capture).cast("bigint").alias("capture_id"), F.lit(system).alias("system"), F.lit(name).alias("table_name"),
+        "row_count", now.alias("counted_at")) for system, name, stem in tables if not {name, stem} & set(exclude or [])]
+    if counts:
+        reduce(DataFrame.union, counts).coalesce(1).write.mode("append").parquet(counts_dir)
+    return spark.read.schema(stored.schema).parquet(counts_dir).where(F.col("capture_id") == capture)

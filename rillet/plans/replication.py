@@ -99,6 +99,39 @@ def replicate_table(spark: SparkSession, base: str, job_id: int = TRIPS_JOB_ID,
     return spark.createDataFrame([row], AUDIT_SCHEMA)
 
 
+def replicate_by_key(spark: SparkSession, base: str, mark: int | None = None, target_root: str | None = None,
+                     batch_time: dt.datetime | None = None, since: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """Copy trips rows with an id above ``mark`` into the warehouse copy and audit the load.
+
+    The mark defaults to the one published in ``target_root``, else to the id just before the first
+    trip created at or after ``since``. The new version and its mark are published only if every extracted row landed.
+    """
+    batch_time = batch_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    table = rep.VersionedTable(spark, target_root or new_work_dir(spark, "replica_trips_by_key"))
+    source, state = read_table(spark, base, "trips"), table.latest_state()
+    target = table.current() if state else read_table(spark, base, "trips_replica")
+    if mark is None and state:
+        mark = state["mark"]
+    if mark is None:
+        mark = source.agg(F.coalesce(F.min(F.when(F.col("created_at") >= ntz_lit(since), F.col("id"))) - 1, F.max("id"))).first()[0]
+    above = F.col("id") > F.lit(mark).cast("bigint")
+    stage_path = f"{table.root}/stage/{batch_time.strftime('%Y%m%d%H%M%S%f')}"
+    rep.shape_like(source.where(above), target.schema, batch_time).write.mode("overwrite").parquet(stage_path)
+    stage = spark.read.schema(target.schema).parquet(stage_path)
+    extracted, last = stage.agg(F.count("*"), F.max("id")).first()
+    before = target.count()
+    version = table.write_version(rep.upsert(target, stage, "id"))
+    after, delta = spark.read.schema(target.schema).parquet(version).agg(F.count("*"), F.count_if(above)).first()
+    passed = extracted <= delta
+    next_mark = last if passed and extracted else mark
+    if passed:
+        table.publish(version, {"mark": next_mark})
+    return spark.createDataFrame(
+        [(mark, extracted, before - (after - extracted), after, delta, passed, next_mark)],
+        "mark bigint, extracted_rows bigint, replaced_rows bigint, target_rows bigint, target_delta_rows bigint, "
+        "passed boolean, next_mark bigint")
+
+
 def full_refresh(spark: SparkSession, base: str, target_root: str | None = None,
                  batch_time: dt.datetime | None = None) -> DataFrame:
     """Replace the whole warehouse copy with the current trips rows in one published step."""

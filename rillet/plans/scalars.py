@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,18 +124,29 @@ from card_sales
 """
 
 
-def encrypt_columns(spark: SparkSession, base: str, key: bytes | None = None) -> DataFrame:
-    """Encrypt promo codes and notes of trips with AES-256-CBC (random IV) under ``key``.
+#: Key of the sample tables, made up for them. It protects nothing: pass your own for real data.
+SAMPLE_KEY = b"norvale-depot-test-sealing-key-2"
 
-    Without a key, a fresh random one is drawn for the run.
-    """
-    key = key or os.urandom(32)
+
+def encrypt_columns(spark: SparkSession, base: str, key: bytes = SAMPLE_KEY) -> DataFrame:
+    """Encrypt promo codes and notes of trips with AES-256-CBC (random IV) under ``key``."""
     return read_table(spark, base, "trips").select(
         "id", crypto.encrypt_text(F.col("promo_code"), key).alias("promo_code_enc"),
         crypto.encrypt_text(F.col("notes"), key).alias("notes_enc"))
 
 
-def decrypt_columns(df: DataFrame, key: bytes) -> DataFrame:
-    """Inverse of :func:`encrypt_columns`: back to ``id, promo_code, notes``."""
-    return df.select("id", crypto.decrypt_text(F.col("promo_code_enc"), key).alias("promo_code"),
-                     crypto.decrypt_text(F.col("notes_enc"), key).alias("notes"))
+def open_cells(sealed: DataFrame, key: bytes) -> DataFrame:
+    """Inverse of :func:`encrypt_columns`: ``id, promo_code, notes`` and the names of ``failed`` cells.
+
+    A cell that does not decrypt is NULL and named in ``failed``; it never stops the job.
+    """
+    names = ["promo_code", "notes"]
+    opened = sealed.select("id", *[f"{n}_enc" for n in names],
+                           *[crypto.try_decrypt_text(F.col(f"{n}_enc"), key).alias(n) for n in names])
+    failed = F.array_compact(F.array(*[F.when(F.col(f"{n}_enc").isNotNull() & F.col(n).isNull(), F.lit(n)) for n in names]))
+    return opened.select("id", *names, failed.alias("failed"))
+
+
+def decrypt_columns(spark: SparkSession, base: str, key: bytes = SAMPLE_KEY) -> DataFrame:
+    """Decrypt the promo codes and notes of sealed trips under ``key``, listing cells that fail."""
+    return open_cells(read_table(spark, base, "sealed_trips"), key)

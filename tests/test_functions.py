@@ -200,10 +200,11 @@ def test_hash_chain_and_verify(spark):
         prev = h
     assert got["10"]["seq"] == 3
     stored = chain.join(df.select("rid", "payload"), "rid")
-    assert analytics.verify_chain(stored, "job", F.col("payload")).count() == 0
+    assert sorted(map(tuple, analytics.verify_chain(stored, "job").collect())) == [(1, 3, None, None), (2, 1, None, None)]
     tampered = stored.withColumn("payload", F.when(F.col("rid") == "3", "zz").otherwise(F.col("payload")))
-    broken = analytics.verify_chain(tampered, "job", F.col("payload")).collect()
-    assert [(r["job"], r["first_broken_seq"]) for r in broken] == [(1, 2)]
+    assert (1, 3, 2, "hash") in map(tuple, analytics.verify_chain(tampered, "job").collect())
+    gone = analytics.verify_chain(stored.where("seq <> 2 or job = 2"), "job").collect()
+    assert (1, 2, 3, "gap") in map(tuple, gone)
 
 
 def test_json_splitting_and_leaves():

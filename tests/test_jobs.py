@@ -143,13 +143,17 @@ def test_kmeans_laws(spark, sf001):
 
 
 @pytest.mark.slow
-def test_forecast_beats_floor(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    f = learning.forecast_series(spark, base).collect()
-    assert f
-    win = learning.sequence_windows(spark, base)
-    persist = {r[0]: r[1] for r in win.groupBy("ticker").agg(F.count("*")).collect()}
-    assert set(r["ticker"] for r in f) == set(persist)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_is_near_persistence_or_better(spark, data_root, folder):
+    """On every ticker's test windows, the error is at most 1.5 times that of forecasting no change."""
+    base = f"{data_root}/{folder}"
+    got = {r["ticker"]: r for r in learning.forecast_series(spark, base).collect()}
+    windows = learning.sequence_windows(spark, base).toPandas()
+    assert got and set(got) == set(windows["ticker"])
+    for ticker, rows in windows.sort_values("time_created").groupby("ticker"):
+        test = rows.iloc[int(len(rows) * 0.8):]
+        still = (test["target"].astype(float) - test["inputs"].str[-1].astype(float)).abs().mean()
+        assert got[ticker]["test_mae"] <= 1.5 * still + 1e-9, ticker
 
 
 @pytest.mark.slow

@@ -1,12 +1,15 @@
 """Repeated loads, tables stored as folders, and values that once went missing; rows are made up for the tests."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
 from rillet.functions import crypto, kv, prices
 from rillet.operators import analytics, html
-from rillet.plans import replication, streams
+from rillet.plans import analytics as reports
+from rillet.plans import reconciliation, replication, scalars, streams
+from rillet.session import read_table
 from rillet.sources import files
 
 
@@ -60,3 +63,64 @@ def test_workbooks_of_any_name_come_back(spark, tmp_path):
     files.write_workbooks(spark.createDataFrame(rows, "name string, v string"), f"{tmp_path}/books", "name").collect()
     got = files.read_workbooks(spark, f"{tmp_path}/books", ["v"]).collect()
     assert sorted(map(tuple, got)) == sorted(rows)
+
+
+def test_large_groups_fill_several_workbooks(spark, tmp_path):
+    rows = [("a-b", str(i)) for i in range(50)]
+    written = files.write_workbooks(spark.createDataFrame(rows, "name string, v string"), f"{tmp_path}/books", "name", 10)
+    assert written.count() > 1
+    assert sorted(map(tuple, files.read_workbooks(spark, f"{tmp_path}/books", ["v"]).collect())) == sorted(rows)
+
+
+def test_texts_come_back_from_paths_with_a_scheme(spark, tmp_path):
+    rows = spark.createDataFrame([("x", "one\ntwo"), ("y", "")], "name string, v string")
+    files.write_text_files(rows, f"file://{tmp_path}/texts", "name", "v").write.parquet(f"{tmp_path}/listing")
+    got = files.read_whole_texts(spark, f"file://{tmp_path}/texts", "*.txt", spark.read.parquet(f"{tmp_path}/listing"))
+    assert sorted(r["content"] for r in got.collect()) == ["", "one\ntwo"]
+
+
+def test_cells_that_do_not_decrypt_are_named(spark, sf001):
+    enc = scalars.encrypt_columns(spark, sf001)
+    back = scalars.open_cells(enc, scalars.SAMPLE_KEY)
+    trips = read_table(spark, sf001, "trips").select("id", "promo_code", "notes")
+    assert back.where("size(failed) > 0").count() == 0
+    assert back.drop("failed").exceptAll(trips).count() == 0
+    # made-up damage: no base64, too short, half a block, a flipped last block
+    whole = enc.where("notes_enc is not null").first()["notes_enc"]
+    bad = ["%%%%", "", "QUJD", whole[:40], whole[:-6] + "AAAA" + whole[-2:]]
+    rows = spark.createDataFrame([(i, None, b) for i, b in enumerate(bad)], "id long, promo_code_enc string, notes_enc string")
+    assert [r["failed"] for r in scalars.open_cells(rows, scalars.SAMPLE_KEY).orderBy("id").collect()] == [["notes"]] * len(bad)
+    opened = scalars.decrypt_columns(spark, sf001)
+    assert opened.where("notes is not null").count() > 0
+
+
+def test_counts_are_appended_to_the_stored_ones(spark, sf001, tmp_path):
+    first = reconciliation.table_counts(spark, sf001, counts_dir=f"{tmp_path}/counts").collect()
+    again = reconciliation.table_counts(spark, sf001, ["trips_replica"], f"{tmp_path}/counts").collect()
+    assert len(first) == 14 and len(again) == 13
+    assert again[0]["capture_id"] == first[0]["capture_id"] + 1
+    found = {r["table_name"]: r["row_count"] for r in first}
+    assert found["prod.trips"] == read_table(spark, sf001, "trips_replica").count()
+
+
+def test_loading_by_key_can_be_repeated(spark, sf001, tmp_path):
+    one = replication.replicate_by_key(spark, sf001, target_root=f"{tmp_path}/t").first()
+    two = replication.replicate_by_key(spark, sf001, one["mark"], f"{tmp_path}/t").first()
+    assert one["passed"] and one["extracted_rows"] > 0
+    assert (two["target_rows"], two["extracted_rows"]) == (one["target_rows"], one["extracted_rows"])
+    assert replication.replicate_by_key(spark, sf001, target_root=f"{tmp_path}/t").first()["extracted_rows"] == 0
+
+
+def test_stored_chains_are_verified(spark, data_root):
+    """Against a plain walk over every chain."""
+    base = f"{data_root}/sf0.01"
+    want, blocks = {}, {}
+    for r in read_table(spark, base, "run_chain").orderBy("job_id", "seq").collect():
+        seq, stored, found = blocks.get(r["job_id"], (0, "Genesis Block", 0))
+        right = hashlib.sha256(("-".join(r["payload"]) + "-" + r["prev_hash"]).encode()).hexdigest()
+        reason = "gap" if r["seq"] != seq + 1 else "link" if r["prev_hash"] != stored else "hash" if r["hash"] != right else None
+        if reason:
+            want.setdefault(r["job_id"], (r["seq"], reason))
+        blocks[r["job_id"]] = (r["seq"], r["hash"], found + 1)
+    got = {r[0]: tuple(r)[1:] for r in reports.verify_hash_chain(spark, base).collect()}
+    assert got == {k: (n, *want.get(k, (None, None))) for k, (_, _, n) in blocks.items()}
