@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 from copy import copy
 from itertools import repeat
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
@@ -132,9 +133,9 @@ def fit_spelling(words: DataFrame) -> Mixer:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * SLOTS, np.int64)
         for rows in batches:
-            for part, _ in _batches(rows):
-                for bit, slots in bits(part):
-                    counts += np.bincount((slots + bit * np.uint32(SLOTS)).ravel(), minlength=2 * SLOTS)
+            for part, _ in _batches(rows, 16384):
+                places = [(slots + bit * np.uint32(SLOTS)).ravel() for bit, slots in bits(part)]
+                counts += np.bincount(np.concatenate(places), minlength=2 * SLOTS)
         counts = counts.reshape(2, -1)
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], ["slot", "zeros", "ones"])
@@ -166,12 +167,20 @@ def fit_spelling(words: DataFrame) -> Mixer:
     return model
 
 
-def score(docs: DataFrame, held_out: Column, frequent: int = 100_000) -> DataFrame:
+def rises(first: np.ndarray, times: int) -> np.ndarray:
+    """Row ``m - 1`` has the log10 of ``x (x + 1) ... (x + m - 1)`` for each log10 of x in ``first``."""
+    later = np.log10(10 ** first + np.arange(1, times)[:, None])
+    return np.cumsum(np.vstack([first, later]), axis=0)
+
+
+def score(docs: DataFrame, held_out: Column, frequent: int = 100_000, prior: float = 2000.0) -> DataFrame:
     """The log10 probability of every row of ``docs`` (``doc_id, text``), learned from those not held out.
 
-    A-Z are lower-cased. Tokens are the words between ASCII white space and one end per text. A
-    token's probability is its share of the training tokens, mixed with its spelling's probability
-    by the share of training tokens that occurred once (the chance that a token is new).
+    A-Z are lower-cased. Tokens are the words between ASCII white space and one end per text. A known
+    token's probability is its share of the training tokens, less the share that occurred once
+    (the chance that a token is new); that chance times its spelling's probability is a new token's.
+    As a text repeats its own words, these probabilities count as ``prior`` tokens seen before the
+    text, and every token read adds one. The order of the tokens does not change their product.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (seen in training), ``train_tokens,
     base_score`` (add-one unigram), ``score, bits_per_byte``. The ``frequent`` commonest words
@@ -193,47 +202,61 @@ def score(docs: DataFrame, held_out: Column, frequent: int = 100_000) -> DataFra
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for part, n in _batches(rows):
-                p = np.log10((1 - new) * n / max(total, 1) + new * 10 ** np.maximum(shared.value.log10(part), -300))
+                p = np.log10(new) + shared.value.log10(part)
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.binary()), pa.array(n), pa.array(p)], ["word", "n", "p"])
 
-    words.mapInArrow(rate, "word binary, n long, p double").write.parquet(f"{folder}/rated")
+    known = words.where("n > 0").select("word", "n", F.log10(F.col("n") * F.lit((1 - new) / max(total, 1))).alias("p"))
+    known.union(words.where("n = 0").mapInArrow(rate, "word binary, n long, p double")).write.parquet(f"{folder}/rated")
     rated = spark.read.schema("word binary, n long, p double").parquet(f"{folder}/rated")
     top = rated.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
     table = spark.sparkContext.broadcast((
         {bytes(w): i for i, w in enumerate(top["word"])},
-        np.array([top["n"] > 0, np.log10(top["n"] + 1.0), top["p"]], float).reshape(3, -1)))
+        np.array([top["n"] > 0, np.log10(top["n"] + 1.0), top["p"] + np.log10(prior)], float).reshape(3, -1)))
     schema = docs.select("doc_id").schema.add("held_out", "boolean").add("row", "long").add("word", "binary").add(
-        "tokens", "long").add("bytes", "long").add("known", "double").add("base", "double").add("score", "double")
+        "times", "long").add("tokens", "long").add("bytes", "long").add("known", "double").add("base", "double").add("score", "double")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, values = table.value
+        rise, ln10 = rises(values[2], 8), np.log(10)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part, take, out = batch.slice(at, 256), [], [[] for _ in range(7)]
+                part, take, out = batch.slice(at, 256), [], [[] for _ in range(8)]
                 for k, text in enumerate(part.column(2)):
                     text = text.as_buffer().to_pybytes()
-                    found = [*text.lower().split(), b""]
+                    counts = Counter(text.lower().split())
+                    counts[b""] = 1
+                    found, times = list(counts), np.fromiter(counts.values(), np.int64, len(counts))
                     places = np.fromiter(map(index.get, found, repeat(-1)), np.int64, len(found))
-                    rare = [found[i] for i in np.flatnonzero(places < 0)]
-                    sums = values[:, places[places >= 0]].sum(axis=1)
+                    rare, tokens = np.flatnonzero(places < 0), int(times.sum())
+                    at, often = places[places >= 0], times[places >= 0]
+                    seen, base = (values[:2, at] * often).sum(axis=1).tolist()
+                    total = rise[np.minimum(often, len(rise)) - 1, at].sum()
+                    for i in np.flatnonzero(often > len(rise)):
+                        x = 10 ** values[2, at[i]]
+                        total += (lgamma(x + often[i]) - lgamma(x + len(rise))) / ln10
+                    total -= (lgamma(prior + tokens) - lgamma(prior)) / ln10
                     take += [k] * (1 + len(rare))
-                    for column, first, rest in zip(out, (row, None, len(found), len(text), *sums.tolist()),
-                                                   (repeat(row, len(rare)), rare, *(repeat(0, len(rare)) for _ in range(5)))):
+                    for column, first, rest in zip(
+                            out, (row, None, 0, tokens, len(text), seen, base, float(total)),
+                            (repeat(row, len(rare)), [found[i] for i in rare], times[rare].tolist(),
+                             *(repeat(0, len(rare)) for _ in range(5)))):
                         column.append(first)
                         column.extend(rest)
                     row += 1
                 own = part.select([0, 1]).take(pa.array(take, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns, *(pa.array(c, t) for c, t in zip(out, (
-                        pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())))], names=schema.names)
+                        pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())))], names=schema.names)
 
     rows.mapInArrow(look_up, schema).write.parquet(f"{folder}/tokens")
     tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")
     rare = tokens.where("word is not null").join(rated, "word").select(
-        "doc_id", "held_out", "row", "tokens", "bytes", F.expr("if(n > 0, 1D, 0D)").alias("known"),
-        F.log10(F.col("n") + 1.0).alias("base"), F.col("p").alias("score"))
-    sums = tokens.where("word is null").drop("word").union(rare).groupBy("row", "doc_id", "held_out").agg(
+        "doc_id", "held_out", "row", "tokens", "bytes", F.expr("if(n > 0, cast(times as double), 0D)").alias("known"),
+        (F.col("times") * F.log10(F.col("n") + 1.0)).alias("base"),
+        F.expr(f"p + log10({prior}D) + if(times = 1, 0D, aggregate(sequence(1L, greatest(times - 1, 1L)), 0D, "
+               f"(s, j) -> s + log10({prior}D * pow(10, p) + j)))").alias("score"))
+    sums = tokens.where("word is null").drop("word", "times").union(rare).groupBy("row", "doc_id", "held_out").agg(
         *[F.sum(c).alias(c) for c in ("tokens", "bytes", "known", "base", "score")])
     return sums.select(
         "doc_id", "held_out", F.col("tokens").alias("n_tokens"), F.round("known").cast("long").alias("n_known"),

@@ -170,3 +170,23 @@ def test_main_text():
             "<p>One <b>two</b>\n three<p>Four<div class='ad'>Buy</div><p>Five</article><div id=comments><p>So true, a long comment</div></body>")
     assert html_text.main_text(page) == "A & B\nOne two three\nFour\nFive"
     assert html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
+
+
+@pytest.mark.parametrize("frequent", [2, 1000])
+def test_scores_adapt_to_repeated_words(spark, frequent):
+    """Against reading a text word by word, with word probabilities taken from texts of one word."""
+    tried = {100: "", 101: "qqzx", 102: "sun", 103: "qqzx sun qqzx " + "sun " * 12}
+    docs = spark.createDataFrame([(i, f"the sun and the moon star{i}") for i in range(40)] + list(tried.items()), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scoring.score(docs, F.col("doc_id") >= 100, frequent, prior=50.0).collect()}
+    end = 10 ** got[100]
+    chance = {tried[i]: 10 ** got[i] / end * 51 / 50 for i in (101, 102)} | {"": end}
+    seen, want = Counter(), 0.0
+    for at, word in enumerate([*tried[103].split(), ""]):
+        want += math.log10((50 * chance[word] + seen[word]) / (50 + at))
+        seen[word] += 1
+    assert got[103] == pytest.approx(want)
+
+
+def test_new_documents_score_above_word_counts(spark, sf001):
+    scores = scoring.score_documents(spark, sf001).where("held_out")
+    assert scores.agg(F.sum("score") > F.sum("base_score")).first()[0]
