@@ -187,6 +187,8 @@ def test_scores_adapt_to_repeated_words(spark, frequent):
     assert got[103] == pytest.approx(want)
 
 
-def test_new_documents_score_above_word_counts(spark, sf001):
-    scores = scoring.score_documents(spark, sf001).where("held_out")
-    assert scores.agg(F.sum("score") > F.sum("base_score")).first()[0]
+def test_adapting_helps_on_new_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    new = F.col("doc_id") % 7 == 2
+    adapting, fixed = (scoring.score(docs, new, prior=p).where("held_out").agg(F.sum("score")).first()[0] for p in (2000.0, 1e9))
+    assert adapting > fixed
