@@ -62,7 +62,7 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 def page_lines(page: str) -> list[tuple[str, bool, int]]:
     """The page's lines in order: text, whether it stands in an article or main element, its linked characters.
 
-    Page furniture gives empty lines. A closing tag closes the nearest open element of its name;
+    Page furniture and white space give no lines. A closing tag closes the nearest open element of its name;
     a new main or article element also ends furniture that was left open.
     """
     lines: list[tuple[str, bool, int]] = []
@@ -72,9 +72,10 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
 
     def end_line() -> None:
         nonlocal linked
-        if parts:
-            lines.append((" ".join("".join(parts).split()), inside > 0, linked))
-            parts.clear()
+        text = " ".join("".join(parts).split())
+        if text:
+            lines.append((text, inside > 0, linked))
+        parts.clear()
         linked = 0
 
     def close(at: int) -> None:
@@ -112,8 +113,6 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
             furniture = is_furniture(tag, attributes, inside > 0)
             if tag in ("article", "main") and not furniture and skipping and not inside:
                 close(next(i for i, (_, f) in enumerate(open_tags) if f))
-            if furniture and not skipping:
-                lines.append(("", inside > 0, 0))
             open_tags.append((tag, furniture))
             skipping += furniture
             inside += tag in ("article", "main")
@@ -124,27 +123,37 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if there is none.
 
-    Every line's own text length (links do not count, nor text beside an article element where the
-    page has one) is summed with those of its neighbours. The sum surges where it leaves zero and
-    dives where it returns there. Of the stretches between, the one with the most text is the
-    article. Its lines are kept from the first to the last with text of its own.
+    Where the page has article or main elements with text, all of their text is the article.
+    Elsewhere every line's own text length (links do not count) is summed with those of its
+    neighbours. The sum surges where it leaves zero and dives where it returns there. Of the
+    stretches between, the one with the most text is the article, together with those around it
+    that have more text than the links on the way to them. Its lines are kept from the first to
+    the last with text of its own.
     """
     lines = page_lines(page)
-    marked = any(inside and text for text, inside, _ in lines)
-    lines = [(text, linked) if inside or not marked else ("", 0) for text, inside, linked in lines]
-    length = [max(0, len(text) - 2 * linked) if not marked else len(text) for text, linked in lines]
-    best, start, total = (0, 0, 0), None, 0
-    window = sum(length[:REACH])
-    for i in range(len(length) + 1):
-        window += length[i + REACH] if i + REACH < len(length) else 0
-        window -= length[i - REACH - 1] if i > REACH else 0
-        if i < len(length) and window > 0:
-            start = i if start is None else start
-            total += length[i]
-        elif start is not None:
-            best, start, total = max(best, (total, start, i), key=lambda x: x[0]), None, 0
-    own = [i for i in range(*best[1:]) if length[i]]
-    return "\n".join(text for text, _ in lines[own[0]:own[-1] + 1] if text) if own else ""
+    marked = [text for text, inside, _ in lines if inside]
+    if marked:
+        return "\n".join(marked)
+    own = [max(0, len(text) - 2 * linked) for text, _, linked in lines]
+    stretches: list[tuple[int, int]] = []
+    for i in (i for i, n in enumerate(own) if n):
+        if stretches and i - stretches[-1][1] <= 2 * REACH + 1:
+            stretches[-1] = (stretches[-1][0], i)
+        else:
+            stretches.append((i, i))
+    if not stretches:
+        return ""
+    best = max(range(len(stretches)), key=lambda k: sum(own[stretches[k][0]:stretches[k][1] + 1]))
+    start, end = stretches[best]
+    for first, last in reversed(stretches[:best]):
+        if sum(own[first:last + 1]) <= sum(len(text) for text, _, _ in lines[last + 1:start]):
+            break
+        start = first
+    for first, last in stretches[best + 1:]:
+        if sum(own[first:last + 1]) <= sum(len(text) for text, _, _ in lines[end + 1:first]):
+            break
+        end = last
+    return "\n".join(text for text, _, _ in lines[start:end + 1])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -172,6 +172,15 @@ def test_main_text():
     assert html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_goes_on_after_pictures_and_links(tag):
+    pictures = "<ul>\n" + "  <li>\n    <img src=x>\n  </li>\n" * 9 + "</ul>\n"
+    links = "<ul>\n" + "  <li><a href=x>Link</a></li>\n" * 9 + "</ul>\n"
+    first, second, third = "First part. " * 20, "Second part. " * 9, "Third part. " * 9
+    page = f"<body>\n<{tag}>\n<p>{first}</p>\n{pictures}<p>{second}</p>\n{links}<p>{third}</p>\n</{tag}>\n</body>"
+    assert html_text.main_text(page).split("\n") == [first.strip(), second.strip(), *["Link"] * 9, third.strip()]
+
+
 @pytest.mark.parametrize("frequent", [2, 1000])
 def test_scores_adapt_to_repeated_words(spark, frequent):
     """Against reading a text word by word, with word probabilities taken from texts of one word."""
