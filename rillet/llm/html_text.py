@@ -15,7 +15,7 @@ from rillet.session import read_table, ship_package
 HIDDEN = "script|style|noscript|template|iframe|svg|textarea|select|button|title|object|math|audio|video|canvas"
 #: Elements that are not part of an article, wherever they stand.
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
-#: Words in a class, id or role that mark page furniture.
+#: Class names, ids and roles that mark page furniture.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "banner",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "complementary", "footer", "contentinfo",
@@ -23,6 +23,10 @@ MARKS = {
     "login", "search", "comment", "comments", "disqus", "replies", "related", "recommended", "share", "sharing", "social",
     "widget", "toolbar", "copyright",
 }
+#: Marks of text that is no part of an article however long it is.
+REMARKS = {"comment", "comments", "disqus", "replies", "cookie", "cookies", "consent", "gdpr"}
+#: Characters without links that make a marked element part of the main text after all.
+LONG_TEXT = 400
 #: Elements that begin and end a line of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -46,28 +50,35 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OWN_HEADER = {"article", "post", "entry", "content", "story"}
 
 
-def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds menus, notices, adverts, comments or the like.
+def is_furniture(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element holds menus, notices, adverts, comments or the like, and whether that is certain.
 
-    The header of an article is part of it; only marks of comments count on main elements.
+    Only whole class names, ids and roles count. They are often given to elements that hold the main
+    text as well, so most of them are not certain. The header of an article is part of it; only
+    marks of comments and adverts count on article elements, and none on those around them.
     """
-    words = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")}
-    marks = words & MARKS
+    values = [m[1] or m[2] or m[3] or "" for m in NAMES.finditer(attributes)]
+    names = {name.lower() for value in values for name in value.split()}
+    marks = names & MARKS
     if tag in ("html", "body", "main", "article"):
-        return tag == "article" and bool(marks & {"comment", "comments", "ad", "advert", "related"})
-    heads = (tag == "header" or "header" in words) and not in_article and not words & OWN_HEADER
-    return tag in FURNITURE or heads or bool(marks)
+        marks &= {"comment", "comments", "ad", "advert", "related"} if tag == "article" else set()
+        return bool(marks), bool(marks & REMARKS)
+    words = {w.lower() for value in values for w in WORDS.findall(value)}
+    heads = (tag == "header" or "header" in names) and not in_article and not words & OWN_HEADER
+    return tag in FURNITURE or heads or bool(marks), tag in FURNITURE or bool(marks & REMARKS)
 
 
 def page_lines(page: str) -> list[tuple[str, bool, int]]:
     """The page's lines in order: text, whether it stands in an article or main element, its linked characters.
 
-    Page furniture and white space give no lines. A closing tag closes the nearest open element of its name;
-    a new main or article element also ends furniture that was left open.
+    Page furniture and white space give no lines. An element that only its names mark as furniture
+    stays if it holds long text that is mostly not linked. A closing tag closes the nearest open
+    element of its name; a new main or article element also ends furniture that was left open.
     """
     lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool]] = []
+    #: Tag, whether its text is skipped, and for a doubtful element the lines, parts and linked characters before it.
+    open_tags: list[tuple[str, bool, tuple[int, list[str], int] | None]] = []
     skipping, inside, linked = 0, 0, 0
 
     def end_line() -> None:
@@ -78,10 +89,25 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
         parts.clear()
         linked = 0
 
+    def settle(start: int, before: list[str], linked_before: int) -> None:
+        """Keep or drop what a doubtful element has added."""
+        nonlocal linked
+        links = linked + sum(n for _, _, n in lines[start:])
+        size = len(" ".join("".join(parts).split())) + sum(len(text) for text, _, _ in lines[start:])
+        if size - links < max(LONG_TEXT, 2 * links):
+            del lines[start:]
+            parts[:], linked = before, linked_before
+        elif len(lines) == start:
+            parts[:0], linked = before, linked + linked_before
+        elif text := " ".join("".join(before).split()):
+            lines.insert(start, (text, inside > 0, linked_before))
+
     def close(at: int) -> None:
         nonlocal skipping, inside
-        for tag, furniture in open_tags[at:]:
-            skipping -= furniture
+        for tag, skipped, doubtful in reversed(open_tags[at:]):
+            if doubtful:
+                settle(*doubtful)
+            skipping -= skipped
             inside -= tag in ("article", "main")
         del open_tags[at:]
 
@@ -91,7 +117,7 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
             if not skipping:
                 text = html.unescape(text)
                 parts.append(text)
-                if any(tag == "a" for tag, _ in open_tags[-3:]):
+                if any(tag == "a" for tag, _, _ in open_tags[-3:]):
                     linked += len(text.strip())
             continue
         tag = (token[3] or token[6] or "").lower()
@@ -110,13 +136,20 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
             if tag in BLOCKS:
                 if open_tags and open_tags[-1][0] == "p" or tag == "li" and open_tags and open_tags[-1][0] == "li":
                     close(len(open_tags) - 1)
-            furniture = is_furniture(tag, attributes, inside > 0)
-            if tag in ("article", "main") and not furniture and skipping and not inside:
-                close(next(i for i, (_, f) in enumerate(open_tags) if f))
-            open_tags.append((tag, furniture))
-            skipping += furniture
+            furniture, certain = is_furniture(tag, attributes, inside > 0)
+            if tag in ("article", "main") and not furniture and not inside:
+                close(next((i for i, (_, skipped, doubtful) in enumerate(open_tags) if skipped or doubtful), len(open_tags)))
+            doubtful = None
+            if furniture and not certain and not skipping:
+                doubtful = len(lines), parts[:], linked
+                parts.clear()
+                linked = 0
+            open_tags.append((tag, certain, doubtful))
+            skipping += certain
             inside += tag in ("article", "main")
     end_line()
+    close(0)
+    end_line()
     return lines
 
 

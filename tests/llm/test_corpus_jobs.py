@@ -201,3 +201,12 @@ def test_adapting_helps_on_new_documents(spark, sf001):
     new = F.col("doc_id") % 7 == 2
     adapting, fixed = (scoring.score(docs, new, prior=p).where("held_out").agg(F.sum("score")).first()[0] for p in (2000.0, 1e9))
     assert adapting > fixed
+
+
+@pytest.mark.parametrize("names", [
+    "elementor-widget elementor-widget-text-editor", "content has-sidebar", "no-sidebar", "widget", "content banner"])
+def test_main_text_in_elements_named_like_furniture(names):
+    text = "A sentence of the article. " * 20
+    page = f"<body><div class='{names}'><p>{text}</p><div class='ad'>Buy <b>now</b></div><p>End <span class=share>Share</span> here.</p></div></body>"
+    assert html_text.main_text(page) == html_text.main_text(f"<article>{page}</article>") == f"{text.strip()}\nEnd here."
+    assert html_text.main_text(f"<div class='{names}'><article>Short.</article></div>") == "Short."
