@@ -156,7 +156,7 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if there is none.
 
-    Where the page has article or main elements with text, all of their text is the article.
+    Where article and main elements hold most of the page's unlinked text, all of their text is the article.
     Elsewhere every line's own text length (links do not count) is summed with those of its
     neighbours. The sum surges where it leaves zero and dives where it returns there. Of the
     stretches between, the one with the most text is the article, together with those around it
@@ -165,7 +165,8 @@ def main_text(page: str) -> str:
     """
     lines = page_lines(page)
     marked = [text for text, inside, _ in lines if inside]
-    if marked:
+    unlinked = sum((len(text) - linked) * (1 if inside else -1) for text, inside, linked in lines)
+    if marked and unlinked >= 0:
         return "\n".join(marked)
     own = [max(0, len(text) - 2 * linked) for text, _, linked in lines]
     stretches: list[tuple[int, int]] = []

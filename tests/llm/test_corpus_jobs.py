@@ -210,3 +210,10 @@ def test_main_text_in_elements_named_like_furniture(names):
     page = f"<body><div class='{names}'><p>{text}</p><div class='ad'>Buy <b>now</b></div><p>End <span class=share>Share</span> here.</p></div></body>"
     assert html_text.main_text(page) == html_text.main_text(f"<article>{page}</article>") == f"{text.strip()}\nEnd here."
     assert html_text.main_text(f"<div class='{names}'><article>Short.</article></div>") == "Short."
+
+
+def test_main_text_beside_short_articles():
+    text = "A sentence of the main text. " * 20
+    teasers = "<article class=card><a href=x>Another page</a><p>In short.</p></article>" * 3
+    links = "<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul>"
+    assert html_text.main_text(f"<body><div><p>{text}</p></div>{links}{teasers}</body>") == text.strip()
