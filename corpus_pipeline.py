@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_folder)`` and returns a
-DataFrame; all but the last return the columns of ``documents``.
+DataFrame; all but the last return the columns of ``documents``, and source mixing adds
+``mix_position``, the order in which packing lays them.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat the documents of small sources up to their tempered weight."""
-    return mixing.mix(docs).select(docs.columns)
+    """Repeat the documents of small sources up to their tempered weight, each copy with its place in the mix."""
+    return mixing.mix(docs).select(*docs.columns, "mix_position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Lay all documents into sequences of at most 2048 tokens, one row per piece."""
-    return packing.pack_corpus(docs)
+    """Lay all documents, in the order of the mix, into sequences of at most 2048 tokens, one row per piece.
+
+    The order is made here, as stored rows are not read back in the order they were written in.
+    """
+    return packing.pack_corpus(docs.repartitionByRange("mix_position").sortWithinPartitions("mix_position"))
 
 
 STAGES = [

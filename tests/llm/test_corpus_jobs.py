@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from rillet.llm import chat, fingerprints, html_text, language, mixing, packing, quality, scoring, simhash, token_counts
 from rillet.llm.tokens import tokenizer_json
 
@@ -217,3 +218,14 @@ def test_main_text_beside_short_articles():
     teasers = "<article class=card><a href=x>Another page</a><p>In short.</p></article>" * 3
     links = "<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul>"
     assert html_text.main_text(f"<body><div><p>{text}</p></div>{links}{teasers}</body>") == text.strip()
+
+
+def test_sequences_follow_the_order_of_the_mix(spark, tmp_path):
+    rows = [(i, f"text{i} " + "word " * 600, "en", "big" if i % 10 else "small", 0) for i in range(1000)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").where("start = 0").toPandas()
+    pieces["at"] = pieces["sequence_id"].rank(method="dense")
+    copies = pieces.groupby("doc_id")["at"].agg(["size", "min", "max"]).query("size == 2")
+    assert len(copies) >= 90
+    assert ((copies["max"] - copies["min"]) > pieces["at"].max() / 8).mean() > 0.85
