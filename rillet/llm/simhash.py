@@ -111,8 +111,11 @@ def link_documents(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group one row with its smallest ``doc_id``.
 
+    Different texts may share a ``doc_id``, so rows are told apart by a hash of their text as well.
     Rows with a null ``doc_id`` cannot be named as a group's row and are kept.
     """
-    kept = near_duplicates(docs, shingle, max_distance).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    rows = keyed.select(F.expr("if(doc_id is null, null, struct(doc_id, _key))").alias("row"), "text")
+    kept = near_duplicates(rows, shingle, max_distance, "row").where("row = component_id").select("row.*").distinct()
+    named = keyed.where("doc_id is not null").join(kept, ["doc_id", "_key"], "left_semi").dropDuplicates(["doc_id", "_key"])
     return named.select(docs.columns).union(docs.where("doc_id is null"))

@@ -229,3 +229,10 @@ def test_sequences_follow_the_order_of_the_mix(spark, tmp_path):
     copies = pieces.groupby("doc_id")["at"].agg(["size", "min", "max"]).query("size == 2")
     assert len(copies) >= 90
     assert ((copies["max"] - copies["min"]) > pieces["at"].max() / 8).mean() > 0.85
+
+
+def test_different_texts_that_share_an_id_are_kept(spark):
+    texts = ["the cat sat on the mat all day", "a ship left the harbour at dawn", "nine old maps hang in the hall"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (2, texts[2])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
