@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 PLACE_BITS = 31
+#: Texts with fewer characters, or with more for each word, are fingerprinted by character.
+SHORT_TEXT = 200
+LONG_WORDS = 12
 
 
 def winnow(docs: DataFrame, text_col: str = "text", into: str = "fingerprint", gram: int = 5, window: int = 8) -> DataFrame:
@@ -14,6 +17,10 @@ def winnow(docs: DataFrame, text_col: str = "text", into: str = "fingerprint", g
     rightmost of equals, with the number of its first word. So any passage of
     ``gram + window - 1`` words that two texts share gives them a hash in common.
 
+    Short texts, and texts in scripts without spaces, have too few words for that. There the
+    characters other than white space take the place of the words, in runs, windows and numbers.
+    A text read by word and one read by character have no hashes in common.
+
     A text with fewer words than a run is one run, a shorter text than a window is one window,
     and a null or wordless text has an empty fingerprint. A column named ``into`` is replaced.
     """
@@ -22,6 +29,9 @@ def winnow(docs: DataFrame, text_col: str = "text", into: str = "fingerprint", g
     run = ", ".join(f"get(_words, i + {j})" for j in range(gram))
     words = docs.select(*rest, F.expr(
         f"filter(split(coalesce(`{text_col}`, ''), '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w <> '')").alias("_words"))
+    words = words.withColumn("_letters", F.array_join("_words", "")).select(*rest, F.expr(
+        f"if(length(_letters) < {SHORT_TEXT} or length(_letters) > {LONG_WORDS} * size(_words),"
+        " filter(split(_letters, ''), c -> c <> ''), _words)").alias("_words"))
     # hash and place in one number, so that the least is the rightmost of the smallest hashes
     runs = words.select(*rest, F.expr(
         f"if(size(_words) = 0, cast(array() as array<bigint>), transform(sequence(0, greatest(size(_words) - {gram}, 0)),"

@@ -236,3 +236,14 @@ def test_different_texts_that_share_an_id_are_kept(spark):
     rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (2, texts[2])]
     kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept)) == sorted([(1, texts[0]), (1, texts[1]), (2, texts[2])])
+
+
+def test_fingerprints_of_texts_with_few_words(spark):
+    """Two texts that begin alike have the same hashes there, up to the last full window."""
+    letters = [chr(0x4E00 + int(i)) for i in np.random.default_rng(5).integers(0, 3000, 1200)]  # made up, without spaces
+    pairs = [("International collaboration strengthens neighbourhoods", "International collaboration strengthens everybody", 37),
+             ("".join(letters[:800]), "".join(letters[:600] + letters[1000:]), 600)]
+    rows = fingerprints.winnow(fingerprints.winnow(spark.createDataFrame(pairs, "a string, b string, alike int"), "a", "x"), "b", "y")
+    for row in rows.collect():
+        x, y = ([r for r in f if r["at"] <= row.alike - 12] for f in (row.x, row.y))
+        assert x == y and len(x) >= (row.alike - 11) // 8
