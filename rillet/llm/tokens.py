@@ -20,7 +20,7 @@ def tokenizer_json(path: str | None, name: str) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies spell each byte: printable ones as they are, others from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
@@ -74,7 +74,7 @@ class WordEncoder:
     """
 
     def __init__(self, json: str):
-        self.tokenizer, self.spelling = Tokenizer.from_str(json), _byte_letters()
+        self.tokenizer, self.spelling = Tokenizer.from_str(json), byte_letters()
         self.model, self.memory = self.tokenizer.model, Memory(lambda words: map(self._ids, words))
 
     def _ids(self, word: bytes) -> bytes:
