@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.json_text import numbers_as_text
 from rillet.functions.text import normalize_tokens as _normalize
 
 
@@ -96,7 +97,7 @@ def spread_json(df: DataFrame, json_col: str, names: list[str], prefix: str = ""
     Strings give their text, numbers their written form, booleans true/false; a missing
     member or a NULL or non-object value gives NULL.
     """
-    as_map = F.from_json(F.col(json_col), T.MapType(T.StringType(), T.StringType()))
+    as_map = F.from_json(numbers_as_text(F.col(json_col)), T.MapType(T.StringType(), T.StringType()))
     return [as_map.getItem(n).alias(clean_name(n, prefix)) for n in names]
 
 

@@ -1,15 +1,11 @@
 """Records out of stored HTML pages.
 
 Card-level work (cutting cards, collecting texts, images and links) is plain regular
-expressions on the JVM. Work that needs the element tree (text content of selected
-elements, links outside scripts) runs a small tolerant parser from the standard library
-in Arrow-batched ``mapInPandas``; it copes with unclosed ``p``/``li``, void tags and
-script bodies without recursion.
+expressions on the JVM. Links outside scripts come from the element tree.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -17,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import prices
+from rillet.operators.elements import parse
 from rillet.session import ship_package
 
 CARD_START = '<div class="card"'
-VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
-             "source", "track", "wbr"}
 
 
 def cards(html: Column, start: str = CARD_START) -> Column:
@@ -65,74 +60,6 @@ def label_fields(pages: DataFrame, key: str = "page_id") -> DataFrame:
     return c.select(key, "card_index", F.inline(allf))
 
 
-class _TreeWalker(HTMLParser):
-    """Collects links and the text content of elements carrying selected attribute values."""
-
-    def __init__(self, attr: str, wanted: set[str]):
-        super().__init__(convert_charrefs=True)
-        self.attr, self.wanted = attr, wanted
-        self.links: list[str] = []
-        self.selected: list[list] = []  # [value, text parts]
-        self.stack: list[tuple[str, int | None]] = []  # (tag, index into selected or None)
-
-    def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag == "a" and a.get("href") is not None:
-            self.links.append(a["href"])
-        if tag in VOID_TAGS:
-            return
-        idx = None
-        v = a.get(self.attr)
-        if v is not None and v in self.wanted:
-            self.selected.append([v, []])
-            idx = len(self.selected) - 1
-        self.stack.append((tag, idx))
-
-    def handle_startendtag(self, tag, attrs):
-        a = dict(attrs)
-        if tag == "a" and a.get("href") is not None:
-            self.links.append(a["href"])
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        for _, idx in self.stack:
-            if idx is not None:
-                self.selected[idx][1].append(data)
-
-
-def _walk(html: str, attr: str = "itemprop", wanted: set[str] | None = None) -> _TreeWalker:
-    w = _TreeWalker(attr, wanted or set())
-    w.feed(html)
-    w.close()
-    return w
-
-
-SELECTED_SCHEMA = "page_id bigint, element_index int, itemprop string, text string"
-
-
-def select_by_attribute(pages: DataFrame, attr: str, values: list[str]) -> DataFrame:
-    """Elements whose ``attr`` is one of ``values``: document-order index and trimmed text content."""
-    wanted = set(values)
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for pid, html in zip(pdf["page_id"], pdf["html"]):
-                if not html:
-                    continue
-                w = _walk(html, attr, wanted)
-                rows.extend((pid, i, v, "".join(parts).strip()) for i, (v, parts) in enumerate(w.selected))
-            yield pd.DataFrame(rows, columns=["page_id", "element_index", "itemprop", "text"])
-
-    ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(run, SELECTED_SCHEMA)
-
-
 LINK_SCHEMA = "page_id bigint, link string"
 
 
@@ -145,7 +72,9 @@ def page_links(pages: DataFrame) -> DataFrame:
                 if not html:
                     continue
                 seen = set()
-                for href in _walk(html).links:
+                links = (element.attrs["href"] for element, text in parse(html).nodes()
+                         if text is None and element.tag == "a" and element.attrs.get("href") is not None)
+                for href in links:
                     try:
                         link = urljoin(url or "", href)
                     except ValueError:  # not a link that can be resolved

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import text, times
-from rillet.operators import html, payloads as pl
+from rillet.operators import elements, html, payloads as pl
 from rillet.session import new_work_dir, read_table
 
 
@@ -139,11 +139,21 @@ ADDRESS_PROPS = ["streetAddress", "addressLocality", "addressRegion", "postalCod
 
 def select_elements(spark: SparkSession, base: str) -> DataFrame:
     """Address parts of home listings picked by their itemprop attribute."""
-    s = html.select_by_attribute(read_table(spark, base, "listing_pages"), "itemprop", ADDRESS_PROPS)
+    s = elements.select_by_attribute(read_table(spark, base, "listing_pages"), "itemprop", ADDRESS_PROPS)
     digits = F.regexp_extract("text", r"[0-9]{5}", 0)
     return s.select("*", F.when((F.col("itemprop") == "postalCode") & (digits != ""), digits).alias("postal_digits"))
 
 
+def find_record_container(spark: SparkSession, base: str) -> DataFrame:
+    """The element of each stored page that holds its list of records, judged by prices and markup per child."""
+    return elements.find_containers(read_table(spark, base, "listing_pages"))
+
+
+def extract_records(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled values of the repeated records of stored pages, whatever their layout."""
+    return elements.extract_records(read_table(spark, base, "listing_pages"))
+
+
 def extract_links(spark: SparkSession, base: str) -> DataFrame:
     """Distinct absolute links of each stored page."""
     return html.page_links(read_table(spark, base, "listing_pages"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.times import ntz_lit
-from rillet.operators import replicate as rep
+from rillet.operators import repair, replicate as rep
 from rillet.session import new_work_dir, path_exists, read_table
 
 TRIPS_JOB_ID = 101
@@ -263,3 +263,27 @@ def archive_finished_runs(spark: SparkSession, base: str, cutoff: dt.datetime =
     moved.select(runs.columns).write.mode("append").parquet(f"{out_dir}/archive")
     runs.where(~archived).write.mode("overwrite").parquet(f"{out_dir}/active")
     return spark.read.parquet(f"{out_dir}/archive")
+
+
+def repair_replica(spark: SparkSession, base: str, target_root: str | None = None, batch_time: dt.datetime | None = None) -> DataFrame:
+    """Make the warehouse copy equal the current trips rows by rewriting only the ids that are wrong.
+
+    Returns one row for each repaired id. The repaired copy is a new version, published only if a second
+    comparison finds no difference. With the same ``target_root``, a later run starts from the published version.
+    """
+    table = rep.VersionedTable(spark, target_root or new_work_dir(spark, "repaired_trips"))
+    copy = table.current() or read_table(spark, base, "trips_replica")
+    batch_time = batch_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    source = rep.shape_like(read_table(spark, base, "trips"), copy.schema, batch_time)
+    right, held = source.drop(rep.LOADER_TIME), copy.drop(rep.LOADER_TIME)
+
+    folder = new_work_dir(spark, "repairs")
+    found = repair.find_repairs(right, held, "id")
+    found.write.parquet(folder)
+    repairs = spark.read.schema(found.schema).parquet(folder)
+    version = table.write_version(repair.mend(source, copy, repairs, "id"))
+    mended = spark.read.schema(copy.schema).parquet(version).drop(rep.LOADER_TIME)
+    if not repair.wrong_ranges(right, mended, "id", [c for c in right.columns if c != "id"]).isEmpty():
+        raise RuntimeError(f"the repaired copy still differs from its source; {version} is not published")
+    table.publish(version, {})
+    return repairs

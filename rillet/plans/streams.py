@@ -6,12 +6,15 @@ given folders, to resume a stopped run) and returns the rows delivered so far.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rillet.operators.replicate import LOADER_TIME, WAREHOUSE_TEXT_WIDTH, VersionedTable
 from rillet.sources import landed
-from rillet.streaming import cdc
-from rillet.streaming import jobs
+from rillet.streaming import cdc, folding, jobs
 from rillet.session import new_work_dir, path_exists, read_table
 
 
@@ -56,6 +59,38 @@ def cdc_current_state_batch(spark: SparkSession, base: str) -> DataFrame:
     return cdc.current_rows(cdc.last_change_per_key(ch, "trips"))
 
 
+def apply_change_log(spark: SparkSession, base: str, root: str | None = None, since: dt.datetime = dt.datetime(2024, 10, 1),
+                     max_files: int | None = None) -> DataFrame:
+    """Bring the warehouse copy of trips up to date from the change-log stream, deletes included.
+
+    Messages stamped before ``since`` (UTC) or not at all are taken as loaded. Each batch stores only what it
+    says about the ids that it names, so a batch costs what it holds and not what the target holds. When the
+    stream has caught up, the batches are merged into the copy and published as one new version. Messages that
+    don't decode are listed under ``rejects``. With the same ``root``, a later run goes on where this one stopped.
+    """
+    d = _dirs(spark, "trips_change_log", root)
+    replica = read_table(spark, base, "trips_replica")
+    columns = T.StructType([f for f in replica.schema if f.name not in ("id", LOADER_TIME)])
+
+    def store(log: DataFrame, batch_id: int) -> None:
+        messages = cdc.decode(log).persist()
+        stamp = F.col("message.timestamp").try_cast("timestamp")
+        recent = messages.where(stamp >= F.lit(since.replace(tzinfo=dt.timezone.utc)))
+        changes = cdc.changes(recent).where(F.col("table_name") == "trips")
+        folding.fold_changes(changes, columns).write.mode("overwrite").parquet(f"{d}/folds/batch_id={batch_id}")
+        messages.where("not ok").select("lsn", "xid", "received_at").write.mode("overwrite").parquet(f"{d}/rejects/batch_id={batch_id}")
+        messages.unpersist()
+
+    jobs.run(jobs.table_stream(spark, base, "change_log", max_files).writeStream.foreachBatch(store), f"{d}/checkpoint")
+    schema = folding.fold_changes(cdc.decoded_changes(read_table(spark, base, "change_log")), columns).schema
+    folds = spark.read.schema(schema).parquet(f"{d}/folds") if path_exists(spark, f"{d}/folds") else spark.createDataFrame([], schema)
+    table = VersionedTable(spark, f"{d}/target")
+    rows = folding.apply_folds(replica, folding.merge_folds(folds), "id", LOADER_TIME, WAREHOUSE_TEXT_WIDTH)
+    version = table.write_version(rows)
+    table.publish(version, {})
+    return spark.read.schema(rows.schema).parquet(version)
+
+
 def topic_io(spark: SparkSession, base: str, root: str | None = None, kafka: dict | None = None) -> DataFrame:
     """Publish change-log rows as keyed messages (key = lsn) and consume them from the earliest offset."""
     d = _dirs(spark, "topic", root)
@@ -93,8 +128,5 @@ def ingest_new_files(spark: SparkSession, base: str, root: str | None = None) ->
         first.unpersist()
 
     jobs.run(jobs.table_stream(spark, base, "landed_files").writeStream.foreachBatch(load), f"{d}/checkpoint")
-    try:
-        return spark.read.parquet(sales).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], "file_name string, record_index int, athlete string, price string, "
-                                         "serial_no string, card_set string")
+    schema = "file_name string, record_index int, athlete string, price string, serial_no string, card_set string"
+    return spark.read.schema(schema).parquet(sales) if path_exists(spark, sales) else spark.createDataFrame([], schema)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.json_text import numbers_as_text
+
 _KEYS = T.StructType([T.StructField("keynames", T.ArrayType(T.StringType())),
                       T.StructField("keytypes", T.ArrayType(T.StringType())),
                       T.StructField("keyvalues", T.ArrayType(T.StringType()))])
@@ -35,7 +37,7 @@ def decode(log: DataFrame) -> DataFrame:
     txt = message_text(F.col("payload"))
     ok = F.coalesce(F.schema_of_variant(F.try_parse_json(txt)).startswith("OBJECT"), F.lit(False))
     return log.select("lsn", "xid", "received_at", ok.alias("ok"),
-                      F.when(ok, F.from_json(txt, MESSAGE)).alias("message"))
+                      F.when(ok, F.from_json(numbers_as_text(txt), MESSAGE)).alias("message"))
 
 
 def _pairs_map(names: Column, values: Column) -> Column:
