@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import text, times
-from rillet.operators import elements, html, payloads as pl
+from rillet.functions.names import find_names
+from rillet.operators import addresses, elements, html, payloads as pl
 from rillet.session import new_work_dir, read_table
 
 
@@ -100,18 +101,6 @@ DEFAULT_GAZETTEER = ["Velonix Labs", "Quarro Mobility", "Tessaline Bank", "Orbwe
                      "Miravel Systems", "Pontiq Freight", "Sorrow Creek Capital", "Helvane Foods", "Ystra Motors"]
 
 
-def find_entities(txt, names: list[str]):
-    """Distinct gazetteer names occurring as whole words (case-sensitive), by first occurrence."""
-    found = F.array(*[F.struct(F.regexp_instr(txt, F.lit(r"(?U)\b" + _quote(n) + r"\b")).alias("at"),
-                               F.lit(n).alias("name")) for n in names])
-    hits = F.array_sort(F.filter(found, lambda s: s["at"] > 0))
-    return F.transform(hits, lambda s: s["name"])
-
-
-def _quote(s: str) -> str:
-    return "".join("\\" + c if c in r"\.^$*+?()[]{}|" else c for c in s)
-
-
 def post_text() -> F.Column:
     return F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("selftext", F.lit("")))
 
@@ -121,7 +110,37 @@ def extract_entities(spark: SparkSession, base: str, names: list[str] | None = N
     """Per forum post, the distinct organisation names it mentions (gazetteer recogniser)."""
     posts = pl.forum_posts(_payloads(spark, base, "forum"))
     return posts.select("payload_id", "position", F.lit(label).alias("label"),
-                        find_entities(post_text(), names or DEFAULT_GAZETTEER).alias("entities"))
+                        find_names(spark, post_text(), names or DEFAULT_GAZETTEER).alias("entities"))
+
+
+def organisation_mentions(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """Per UTC day and organisation, how many forum posts and news articles mention it.
+
+    A post stored in several payloads counts once; texts without a date or a post id are left out.
+    """
+    posts = pl.forum_posts(_payloads(spark, base, "forum")).select(
+        F.to_date("created_at").alias("day"), post_text().alias("text"), F.col("post_id").alias("post"), F.lit(None).cast("string").alias("article"))
+    articles = normalize_articles(spark, base).select(
+        F.to_date("published_at").alias("day"), F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("summary", F.lit(""))).alias("text"),
+        F.lit(None).cast("string").alias("post"), F.col("article_id").alias("article"))
+    texts = posts.union(articles).where("day is not null and coalesce(post, article) is not null")
+    found = texts.select("day", "post", "article", F.explode(find_names(spark, F.col("text"), names or DEFAULT_GAZETTEER)).alias("organisation"))
+    return found.groupBy("day", "organisation").agg(
+        F.count_distinct("post").alias("posts"), F.count_distinct("article").alias("articles"))
+
+
+def locate_homes(spark: SparkSession, base: str, register: DataFrame, root: str | None = None) -> DataFrame:
+    """The registered property behind each one-line home address, by the first of four spellings that is registered.
+
+    ``register`` has ``(spelling, property_id)``; of several properties under one spelling the smallest id counts.
+    Addresses that aren't found are listed by city under ``root``.
+    """
+    homes = parse_address(spark, base)
+    found = homes.join(addresses.locate(homes, register), "payload_id", "left").select(
+        "payload_id", "address", "method", "lookup", "property_id", "city")
+    folder = f"{root or new_work_dir(spark, 'homes')}/not_found"
+    found.where("method is null").select("payload_id", "address", F.col("city").alias("place"), "city").write.partitionBy("place").parquet(folder)
+    return found.drop("city")
 
 
 def map_records(spark: SparkSession, base: str) -> DataFrame:
