@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rillet.session import read_table, ship_package
 
 #: Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|iframe|svg|textarea|select|button|title|object|math|audio|video|canvas"
+HIDDEN = "script|style|noscript|template|iframe|svg|textarea|select|button|title|object|annotation|audio|video|canvas"
 #: Elements that are not part of an article, wherever they stand.
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 #: Class names, ids and roles that mark page furniture.
@@ -23,10 +24,14 @@ MARKS = {
     "login", "search", "comment", "comments", "disqus", "replies", "related", "recommended", "share", "sharing", "social",
     "widget", "toolbar", "copyright",
 }
-#: Marks of text that is no part of an article however long it is.
-REMARKS = {"comment", "comments", "disqus", "replies", "cookie", "cookies", "consent", "gdpr"}
-#: Characters without links that make a marked element part of the main text after all.
-LONG_TEXT = 400
+#: Marks of text that is no part of an article, whatever else the page holds.
+REMARKS = {
+    "comment", "comments", "disqus", "replies", "cookie", "cookies", "consent", "gdpr",
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored",
+}
+#: Words that say nothing about what an element holds, as in ``comment-section``.
+SHAPES = {"area", "bar", "block", "bottom", "box", "container", "group", "inner", "item", "left", "list", "outer", "overlay",
+          "panel", "right", "row", "section", "slot", "top", "unit", "wrap", "wrapper"}
 #: Elements that begin and end a line of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -39,7 +44,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 REACH = 3
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -53,13 +58,17 @@ OWN_HEADER = {"article", "post", "entry", "content", "story"}
 def is_furniture(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
     """Whether an element holds menus, notices, adverts, comments or the like, and whether that is certain.
 
-    Only whole class names, ids and roles count. They are often given to elements that hold the main
-    text as well, so most of them are not certain. The header of an article is part of it; only
+    Class names, ids and roles count if they consist of marks and shapes only. They are often given to elements
+    that hold the main text as well, so most of them are not certain. The header of an article is part of it; only
     marks of comments and adverts count on article elements, and none on those around them.
     """
     values = [m[1] or m[2] or m[3] or "" for m in NAMES.finditer(attributes)]
     names = {name.lower() for value in values for name in value.split()}
-    marks = names & MARKS
+    marks = set()
+    for name in names:
+        words = set(re.split("[-_]+", name))
+        if name in MARKS or words <= MARKS | SHAPES:
+            marks |= words & MARKS | {name} & MARKS
     if tag in ("html", "body", "main", "article"):
         marks &= {"comment", "comments", "ad", "advert", "related"} if tag == "article" else set()
         return bool(marks), bool(marks & REMARKS)
@@ -72,41 +81,31 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
     """The page's lines in order: text, whether it stands in an article or main element, its linked characters.
 
     Page furniture and white space give no lines. An element that only its names mark as furniture
-    stays if it holds long text that is mostly not linked. A closing tag closes the nearest open
+    stays if it holds more of the page's unlinked text than all the rest. A closing tag closes the nearest open
     element of its name; a new main or article element also ends furniture that was left open.
     """
-    lines: list[tuple[str, bool, int]] = []
+    lines: list[tuple[str, bool, int, frozenset[int]]] = []
     parts: list[str] = []
-    #: Tag, whether its text is skipped, and for a doubtful element the lines, parts and linked characters before it.
-    open_tags: list[tuple[str, bool, tuple[int, list[str], int] | None]] = []
+    #: Tag, whether its text is skipped, and the doubtful elements around its content.
+    open_tags: list[tuple[str, bool, frozenset[int]]] = []
+    #: For each doubtful element, the ones around it; number 0 is the page.
+    doubtful: list[frozenset[int]] = [frozenset()]
     skipping, inside, linked = 0, 0, 0
 
+    def around() -> frozenset[int]:
+        return open_tags[-1][2] if open_tags else frozenset()
+
     def end_line() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, inside > 0, linked))
+            lines.append((text, inside > 0, linked, around()))
         parts.clear()
         linked = 0
 
-    def settle(start: int, before: list[str], linked_before: int) -> None:
-        """Keep or drop what a doubtful element has added."""
-        nonlocal linked
-        links = linked + sum(n for _, _, n in lines[start:])
-        size = len(" ".join("".join(parts).split())) + sum(len(text) for text, _, _ in lines[start:])
-        if size - links < max(LONG_TEXT, 2 * links):
-            del lines[start:]
-            parts[:], linked = before, linked_before
-        elif len(lines) == start:
-            parts[:0], linked = before, linked + linked_before
-        elif text := " ".join("".join(before).split()):
-            lines.insert(start, (text, inside > 0, linked_before))
-
     def close(at: int) -> None:
         nonlocal skipping, inside
-        for tag, skipped, doubtful in reversed(open_tags[at:]):
-            if doubtful:
-                settle(*doubtful)
+        for tag, skipped, _ in open_tags[at:]:
             skipping -= skipped
             inside -= tag in ("article", "main")
         del open_tags[at:]
@@ -138,40 +137,51 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
                     close(len(open_tags) - 1)
             furniture, certain = is_furniture(tag, attributes, inside > 0)
             if tag in ("article", "main") and not furniture and not inside:
-                close(next((i for i, (_, skipped, doubtful) in enumerate(open_tags) if skipped or doubtful), len(open_tags)))
-            doubtful = None
-            if furniture and not certain and not skipping:
-                doubtful = len(lines), parts[:], linked
-                parts.clear()
-                linked = 0
-            open_tags.append((tag, certain, doubtful))
+                close(next((i for i, (_, skipped, _) in enumerate(open_tags) if skipped), len(open_tags)))
+            certain = certain or furniture and tag not in BLOCKS
+            doubts = around()
+            if furniture and not certain:
+                doubtful.append(doubts)
+                doubts = doubts | {len(doubtful) - 1}
+            open_tags.append((tag, certain, doubts))
             skipping += certain
             inside += tag in ("article", "main")
     end_line()
-    close(0)
-    end_line()
-    return lines
+    sums: Counter[int] = Counter()
+    for text, _, links, doubts in lines:
+        for element in (0, *doubts):
+            sums[element] += own_length(text, links)
+    dropped: set[int] = set()
+    for element, outer in enumerate(doubtful):  # outer elements come first
+        if element and dropped.isdisjoint(outer) and 2 * sums[element] <= sums[0]:
+            dropped.add(element)
+            sums[0] -= sums[element]
+    return [line[:3] for line in lines if dropped.isdisjoint(line[3])]
+
+
+def own_length(text: str, linked: int) -> int:
+    """How much of a line speaks for an article: links count against it."""
+    return max(0, len(text) - 2 * linked)
 
 
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if there is none.
 
-    Where article and main elements hold most of the page's unlinked text, all of their text is the article.
-    Elsewhere every line's own text length (links do not count) is summed with those of its
-    neighbours. The sum surges where it leaves zero and dives where it returns there. Of the
-    stretches between, the one with the most text is the article, together with those around it
-    that have more text than the links on the way to them. Its lines are kept from the first to
-    the last with text of its own.
+    Every line's own text length (links count against it) is summed with those of its neighbours. The
+    sum surges where it leaves zero and dives where it returns there. Of the stretches between, the one
+    with the most text is the article, together with those around it that have more text than the links on
+    the way to them. Where article and main elements hold most of the page's unlinked text, only
+    their lines are searched, and all stretches among them belong to the article. Its lines are kept from the
+    first to the last with text of its own.
     """
     lines = page_lines(page)
-    marked = [text for text, inside, _ in lines if inside]
-    unlinked = sum((len(text) - linked) * (1 if inside else -1) for text, inside, linked in lines)
-    if marked and unlinked >= 0:
-        return "\n".join(marked)
-    own = [max(0, len(text) - 2 * linked) for text, _, linked in lines]
+    marked = [line for line in lines if line[1]]
+    whole = bool(marked) and sum((len(text) - linked) * (1 if inside else -1) for text, inside, linked in lines) >= 0
+    lines = marked if whole else lines
+    own = [own_length(text, linked) for text, _, linked in lines]
     stretches: list[tuple[int, int]] = []
     for i in (i for i, n in enumerate(own) if n):
-        if stretches and i - stretches[-1][1] <= 2 * REACH + 1:
+        if stretches and (whole or i - stretches[-1][1] <= 2 * REACH + 1):
             stretches[-1] = (stretches[-1][0], i)
         else:
             stretches.append((i, i))
@@ -193,8 +203,8 @@ def main_text(page: str) -> str:
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with the column ``text``, the main text of the whole page, in place of the markup.
 
-    A null page has an empty text. Repeated rows are each extracted, other columns stay, and a
-    column named text is replaced.
+    A null page has an empty text, and an empty table gives no rows. Pages are read to their end, however long.
+    Repeated rows are each extracted, other columns stay, and a column named text is replaced.
     """
     ship_package(pages.sparkSession)
     rest = [c for c in pages.columns if c not in (html_col, "text")]
