@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import learning as ml
+from rillet.operators.auto_model import choose_model
 from rillet.operators.payloads import forum_posts
 from rillet.plans.extraction import post_text
 from rillet.session import new_work_dir, path_exists, read_table, work_root
@@ -249,6 +250,15 @@ def compare_models(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) ->
     return ranked.select("*", F.rank().over(Window.orderBy(F.desc("accuracy"))).cast("int").alias("rank"))
 
 
+def auto_train(spark: SparkSession, base: str, model_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Tuned, bagged and blended classifiers of the training rows; the one that does best on unseen training rows is saved."""
+    df, feats = _complete_heart(spark, base)
+    train, test = _split(df, seed)
+    rows, model = choose_model(train, test, HEART_KEY, HEART_LABEL, feats, seed=seed)
+    model.write().overwrite().save(model_dir or new_work_dir(spark, "chosen_model"))
+    return spark.createDataFrame(rows, "stage string, model string, valid_f double, test_f double, test_accuracy double, chosen boolean")
+
+
 def kmeans_quantize(spark: SparkSession, base: str, k: int = 16, seed: int = DEFAULT_SEED) -> DataFrame:
     """Trip start points clustered into 16 centres, each point replaced by its nearest centre."""
     t = read_table(spark, base, "trips").select("id", "start_lat", "start_lon")
