@@ -10,7 +10,7 @@ import pandas as pd
 import yaml
 from pyspark.sql import DataFrame, functions as F
 
-from rillet.functions.json_text import Number, compact
+from rillet.functions.json_text import AS_WRITTEN, Number, compact
 from rillet.session import ship_package
 from rillet.sources.landed import BOM, split_json_documents
 
@@ -24,7 +24,7 @@ def _text(value: object) -> str | None:
 
 def read_json(content: str) -> list[dict[str, str | None]]:
     """The elements of all top-level arrays, or the one value; a value that is no object is named ``value``."""
-    elements = [e for document in split_json_documents(content) for e in (document if isinstance(document, list) else [document])]
+    elements = [e for document in split_json_documents(content, **AS_WRITTEN) for e in (document if isinstance(document, list) else [document])]
     return [{name: _text(v) for name, v in (e if isinstance(e, dict) else {"value": e}).items()} for e in elements]
 
 
