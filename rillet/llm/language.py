@@ -165,5 +165,6 @@ def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose language is recognised with at least ``min_score``."""
     held = F.coalesce(held_out(), F.lit(False))
     model = fit(docs.where(~held).select(F.col("doc_id").alias("id"), "text", "lang"))
-    scored = predict(docs.withColumn("_seen", F.col("text")), model, "_seen")
-    return scored.where(F.col("lang_pred") != UNKNOWN).where(F.col("score") >= min_score).select(docs.columns)
+    scored = predict(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.where(F.col("lang_pred") != UNKNOWN).where(F.col("score") >= min_score).select(
+        *(F.col("row")[name].alias(name) for name in docs.columns))

@@ -34,9 +34,13 @@ def exponent(shares: str, spread: float, max_repeats: float) -> Column:
         "named_struct('low', x.low, 'high', (x.low + x.high) / 2)), x -> x.high)")
 
 
-def place(block: Column | str) -> Column:
-    """A row's place (63 bits) in the permutation of a block, from the hash ``row_key``."""
-    return F.shiftrightunsigned(F.xxhash64("row_key", block), 1)
+def place(block: Column | str, key: str = "row_key") -> Column:
+    """A row's place (63 bits) in the permutation of a block, from the row's hash ``key``."""
+    return F.shiftrightunsigned(F.xxhash64(key, block), 1)
+
+
+#: Columns that mixing makes; given ones of the same name are replaced.
+ADDED = ("mix_source", "mix_key", "mix_whole", "mix_last", "mix_block", "mix_position", "mix_weight", "mix_repeats")
 
 
 def source_plan(rows: DataFrame, spread: float = 0.9, max_repeats: float = 2.0) -> DataFrame:
@@ -93,14 +97,15 @@ def mix(docs: DataFrame, spread: float = 0.9, max_repeats: float = 2.0, tokens:
     plan = source_plan(spark.read.parquet(f"{folder}/rows"), spread, max_repeats)
     plan.write.parquet(f"{folder}/plan")
     # read back from files, so that Spark knows the size and broadcasts only a small table
-    plan = spark.read.parquet(f"{folder}/plan").drop("tokens")
-    copies = docs.select("*", source, key).join(plan, "mix_source").withColumn(
-        "mix_block", F.explode(F.expr("sequence(0L, if(shiftrightunsigned(xxhash64(row_key, whole_blocks), 1) <= last_place,"
-                                      " whole_blocks, whole_blocks - 1))")))
+    plan = spark.read.parquet(f"{folder}/plan").selectExpr(
+        "mix_source", "weight mix_weight", "repeats mix_repeats", "whole_blocks mix_whole", "last_place mix_last")
+    copies = docs.drop(*ADDED).select("*", source, key.alias("mix_key")).join(plan, "mix_source").withColumn(
+        "mix_block", F.explode(F.expr("sequence(0L, if(shiftrightunsigned(xxhash64(mix_key, mix_whole), 1) <= mix_last,"
+                                      " mix_whole, mix_whole - 1))")))
     return copies.select(
-        *docs.columns, "mix_block",
-        F.least(F.lit(1.0), (F.col("mix_block") + place("mix_block") / F.lit(2.0 ** 63)) / F.col("repeats")).alias("mix_position"),
-        F.col("weight").alias("mix_weight"), F.col("repeats").alias("mix_repeats"))
+        *docs.drop(*ADDED).columns, "mix_block",
+        F.least(F.lit(1.0), (F.col("mix_block") + place("mix_block", "mix_key") / F.lit(2.0 ** 63)) / F.col("mix_repeats")).alias("mix_position"),
+        "mix_weight", "mix_repeats")
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -145,5 +145,5 @@ def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps."""
     kept = judge(docs, labels).where("kept").select("row_key")
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(
-        kept, F.col("_key") == F.col("row_key"), "left_semi").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key")).join(kept, "row_key", "left_semi")
+    return rows.select(*(F.col("row")[name].alias(name) for name in docs.columns))
