@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,9 @@ from rillet.session import read_table, ship_package
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for that pattern's matcher. All but its last character is one piece, or all of it at the end.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 class SpanEncoder:
     """Encodes texts with a byte-level vocabulary and knows how many bytes each token covers."""
@@ -31,7 +35,14 @@ class SpanEncoder:
 
     def ends(self, text: str) -> np.ndarray:
         """The byte offset at which each token of the whole text ends."""
-        return np.cumsum(self.sizes[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids.append(self.encoding.encode_to_numpy(text[at:space.start()], disallowed_special=()))
+            ids.append(np.array(self.encoding._encode_single_piece(text[space.start():end]), np.uint32))
+            at = end
+        ids.append(self.encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.cumsum(self.sizes[np.concatenate(ids)])
 
 
 @lru_cache(maxsize=2)

@@ -50,7 +50,8 @@ class Memory:
         cuts = []
         for piece in new:
             stem = piece.rstrip(self.CLOSING)
-            if not stem or len(stem) < len(piece) and not stem[-4:].decode(errors="ignore")[-1:].isalnum():
+            # a dotted capital I ends in a combining dot once it is lower-cased
+            if not stem or len(stem) < len(piece) and not stem[-4:].decode(errors="ignore")[-1:].lower()[-1:].isalnum():
                 stem = piece
             cuts.append((piece, stem, piece[len(stem):]))
         parts = list({part for _, *both in cuts for part in both if part not in self.stems})
