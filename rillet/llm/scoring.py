@@ -29,8 +29,8 @@ LIMIT = 10
 STEPS = 41
 #: Bytes up to which words are told apart by what they begin with; what follows is one decision.
 BEGINNING = 48
-BLOCK_WORDS = 1 << 16
-BLOCK_BYTES = 1 << 21
+BLOCK_WORDS = 1 << 14
+BLOCK_BYTES = 1 << 19
 
 
 def bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -163,7 +163,7 @@ class Mixer:
         mixed = np.clip(sum(self.weights[gate, i] * x for i, x in enumerate(inputs)), -LIMIT, LIMIT)
         return mixed, gate * STEPS + np.rint((mixed + LIMIT) * ((STEPS - 1) / (2 * LIMIT))).astype(int)
 
-    def learn(self, block: Block, rate: float = 0.01, parts: int = 4) -> None:
+    def learn(self, block: Block, rate: float = 0.01, parts: int = 1) -> None:
         """Every training token of the block counts, as if the model had been made without it.
 
         Only histories shorter than ``2 ** SHORT`` tokens change their weights. Longer ones reach
@@ -255,7 +255,7 @@ def sort_words(words: DataFrame, most: int = BLOCK_WORDS) -> DataFrame:
 def join_edges(blocks: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each block, the counts of words in other blocks that begin like its first and its last word.
 
-    The driver gets two words and their counts for each block, some hundred bytes for 65,536 words.
+    The driver gets two words and their counts for each block, some hundred bytes for 16,384 words.
     """
     rows = blocks.drop("words", "counts").orderBy("place").collect()
     none = np.zeros(0, np.int64)
@@ -289,8 +289,9 @@ def fit_words(blocks: DataFrame) -> tuple[Mixer, dict[int, tuple[np.ndarray, np.
         for rows in batches:
             for words, n in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
                 known = [w for w, n in zip(words[:-1].split(b" "), np.frombuffer(n, np.int64)) if n]
-                for bit, slots in bits(known) if known else ():
-                    counts += np.bincount((slots + bit * np.uint32(SLOTS)).ravel(), minlength=2 * SLOTS)
+                if known:
+                    places = [(slots + bit * np.uint32(SLOTS)).ravel() for bit, slots in bits(known)]
+                    counts += np.bincount(np.concatenate(places), minlength=2 * SLOTS)
         counts = counts.reshape(2, -1)
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], ["slot", "zeros", "ones"])
