@@ -6,8 +6,10 @@ correlations, coefficients) reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,68 +207,98 @@ def windows(series: DataFrame, n: int = 60, offset: int = 0, min_points_factor:
 STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0, np.inf)
 
 
-def _fit_ridge(steps: np.ndarray, change: np.ndarray, strength: float) -> np.ndarray:
-    if np.isinf(strength):
-        return np.zeros(steps.shape[1])
-    return np.linalg.solve(steps.T @ steps + strength * np.eye(steps.shape[1]), steps.T @ change)
-
-
-def fit_change(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Coefficients of the inputs ``x`` and an intercept (0) that forecast ``y``.
+class ChangeModel:
+    """Learns from windows, given in time order and in parts of any size, to forecast the change from their last input.
 
-    The change from the last input is learned from the inputs' distances to it. Each fifth of the
+    The change is learned from the inputs' distances to the last one. Each fifth of the ``windows`` training
     windows but the first is forecast from those before it. The ridge strength with the least error is taken
     among those that beat forecasting no change in every fifth; without one, no change is forecast.
+    Only sums of products are kept, so memory depends on the inputs of a window and not on the number of windows.
     """
-    steps, change = x - x[:, -1:], y - x[:, -1]
-    edges = [len(y) * i // 5 for i in range(1, 6)]
-    folds = [(slice(0, a), slice(a, b)) for a, b in zip(edges, edges[1:]) if 0 < a < b]
-    errors = np.array([[np.abs(steps[new] @ _fit_ridge(steps[old], change[old], s) - change[new]).sum() for old, new in folds]
-                       for s in STRENGTHS])
-    good = [i for i in range(len(STRENGTHS)) if folds and (errors[i] < errors[-1]).all()]
-    best = min(good, key=lambda i: errors[i].sum(), default=-1)
-    weights = _fit_ridge(steps, change, STRENGTHS[best])
-    weights[-1] += 1 - weights.sum()
-    return np.append(weights, 0.0)
+
+    def __init__(self, windows: int):
+        self.edges = sorted({windows * i // 5 for i in range(1, 6)} - {0})
+        self.seen, self.products, self.moments = 0, 0.0, 0.0
+        self.trials: np.ndarray | None = None  # one column of weights for each strength, from the fifths before this one
+        self.errors: list[np.ndarray] = []  # of each forecast fifth, by strength
+
+    def _fit(self, strength: float) -> np.ndarray:
+        if np.isinf(strength):
+            return np.zeros(len(self.moments))
+        return np.linalg.solve(self.products + strength * np.eye(len(self.moments)), self.moments)
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Adds the next training windows, with inputs ``x`` and targets ``y``."""
+        cuts = [edge - self.seen for edge in self.edges if self.seen < edge < self.seen + len(y)]
+        for inputs, targets in zip(np.split(x, cuts), np.split(y, cuts)):
+            steps, change = inputs - inputs[:, -1:], targets - inputs[:, -1]
+            if self.seen in self.edges:
+                self.trials = np.column_stack([self._fit(s) for s in STRENGTHS])
+                self.errors.append(np.zeros(len(STRENGTHS)))
+            if self.trials is not None:
+                self.errors[-1] += np.abs(steps @ self.trials - change[:, None]).sum(axis=0)
+            self.products = self.products + steps.T @ steps
+            self.moments = self.moments + steps.T @ change
+            self.seen += len(targets)
+
+    def coefficients(self) -> np.ndarray:
+        """Coefficients of the inputs and an intercept (0) that forecast the target."""
+        errors = np.array(self.errors)
+        good = [i for i in range(len(STRENGTHS)) if self.errors and (errors[:, i] < errors[:, -1]).all()]
+        weights = self._fit(STRENGTHS[min(good, key=lambda i: errors[:, i].sum(), default=-1)])
+        weights[-1] += 1 - weights.sum()
+        return np.append(weights, 0.0)
 
 
 def forecast_series(win: DataFrame, key: str = "ticker", time_col: str = "time_created",
                     train_share: float = 0.8) -> DataFrame:
     """Per key: min-max scale on training windows, fit a linear model on the
-    window inputs (:func:`fit_change`), score the later windows, and predict the step after the last point.
+    window inputs (:class:`ChangeModel`), score the later windows, and predict the step after the last point.
 
-    One Arrow-batched group per key; returns metrics plus the fitted model and scaler.
+    Each key's windows are read once, in time order and in Arrow batches, so a long series takes no more
+    memory than a short one. Returns metrics plus the fitted model and scaler.
     """
     schema = (f"`{key}` string, windows bigint, test_mae double, direction_f double, next_value double, "
               "coefficients array<double>, scale_min double, scale_max double")
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time_col)
-        x = np.vstack(pdf["inputs"].to_numpy()).astype(float)
-        y = pdf["target"].to_numpy(dtype=float)
-        n = len(y)
-        n_train = max(1, int(np.floor(n * train_share)))
-        lo = min(x[:n_train].min(), y[:n_train].min())
-        hi = max(x[:n_train].max(), y[:n_train].max())
-        span = hi - lo if hi > lo else 1.0
-        coef = fit_change((x[:n_train] - lo) / span, (y[:n_train] - lo) / span)
-        pred = (np.hstack([(x - lo) / span, np.ones((n, 1))]) @ coef) * span + lo
-        tp, ta = pred[n_train:], y[n_train:]
-        mae = float(np.mean(np.abs(tp - ta))) if len(ta) else None
-        dirf = None
-        if len(ta) >= 2:
-            da, dp = np.diff(ta), np.diff(tp)
-            hits = int(np.sum(da * dp > 0))
-            misses = int(np.sum(~(da * dp > 0) & (dp < 0)))
-            fa = len(da) - hits - misses
-            p = hits / (hits + fa) if hits + fa else None
-            r = hits / (hits + misses) if hits + misses else None
-            dirf = (2 * p * r / (p + r) if p + r else None) if p is not None and r is not None else None
-        last = np.append(x[-1][1:], y[-1])
+    names = [key, "windows", "test_mae", "direction_f", "next_value", "coefficients", "scale_min", "scale_max"]
+    in_order = Window.partitionBy(key).orderBy(time_col)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = win.select(key, time_col, F.col("inputs").cast("array<double>").alias("inputs"),
+                        F.col("target").cast("double").alias("target"),
+                        F.row_number().over(in_order).alias("_place"), F.count(F.lit(1)).over(whole).alias("_windows"))
+    placed = placed.withColumn("_train", F.greatest(F.lit(1), F.floor(F.col("_windows") * F.lit(train_share))))
+    learned = F.col("_place") <= F.col("_train")
+    placed = placed.select(
+        "*", F.min(F.when(learned, F.least(F.array_min("inputs"), "target"))).over(whole).alias("_lo"),
+        F.max(F.when(learned, F.greatest(F.array_max("inputs"), "target"))).over(whole).alias("_hi"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = coef = before = None
+        error, hits, misses, moves = 0.0, 0, 0, 0
+        for batch in batches:
+            name, n, n_train, lo, hi = (batch.column(c)[0].as_py() for c in (key, "_windows", "_train", "_lo", "_hi"))
+            model, span = model or ChangeModel(n_train), hi - lo if hi > lo else 1.0
+            y = batch.column("target").to_numpy()
+            x = batch.column("inputs").flatten().to_numpy().reshape(len(y), -1)
+            new = min(n_train - model.seen, len(y))  # of these windows, the first ones are for training
+            if new:
+                model.learn((x[:new] - lo) / span, (y[:new] - lo) / span)
+            if coef is None and model.seen == n_train:
+                coef = model.coefficients()
+            if new < len(y):
+                pairs = np.column_stack([((x[new:] - lo) / span @ coef[:-1] + coef[-1]) * span + lo, y[new:]])
+                error += float(np.abs(pairs[:, 0] - pairs[:, 1]).sum())
+                dp, da = np.diff(pairs if before is None else np.vstack([before, pairs]), axis=0).T
+                hits, misses = hits + int(np.sum(da * dp > 0)), misses + int(np.sum(~(da * dp > 0) & (dp < 0)))
+                moves, before = moves + len(da), pairs[-1:]
+            last = np.append(x[-1][1:], y[-1])
+        p = hits / (moves - misses) if moves > misses else None
+        r = hits / (hits + misses) if hits + misses else None
+        dirf = (2 * p * r / (p + r) if p + r else None) if p is not None and r is not None else None
         nxt = float(np.append((last - lo) / span, 1.0) @ coef * span + lo)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "windows": [n], "test_mae": [mae], "direction_f": [dirf],
-                             "next_value": [nxt], "coefficients": [coef.tolist()], "scale_min": [lo],
-                             "scale_max": [hi]})
+        row = [name, n, error / (n - n_train) if n > n_train else None, dirf, nxt, coef.tolist(), lo, hi]
+        types = [pa.string(), pa.int64(), *[pa.float64()] * 3, pa.list_(pa.float64()), *[pa.float64()] * 2]
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
     ship_package(win.sparkSession)
-    return win.groupBy(key).applyInPandas(fit, schema)
+    return placed.sortWithinPartitions(key, time_col).groupBy(key).applyInArrow(fit, schema)
