@@ -6,15 +6,14 @@ expressions on the JVM. Links outside scripts come from the element tree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import urljoin
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import prices
-from rillet.operators.elements import parse
-from rillet.session import ship_package
+from rillet.operators.elements import from_pages, parse
 
 CARD_START = '<div class="card"'
 
@@ -65,27 +64,21 @@ LINK_SCHEMA = "page_id bigint, link string"
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Distinct absolute links (``a href`` outside scripts) of each page, resolved against its url."""
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for pid, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
-                if not html:
-                    continue
-                seen = set()
-                links = (element.attrs["href"] for element, text in parse(html).nodes()
-                         if text is None and element.tag == "a" and element.attrs.get("href") is not None)
-                for href in links:
-                    try:
-                        link = urljoin(url or "", href)
-                    except ValueError:  # not a link that can be resolved
-                        continue
-                    if link not in seen:
-                        seen.add(link)
-                        rows.append((pid, link))
-            yield pd.DataFrame(rows, columns=["page_id", "link"])
-
-    ship_package(pages.sparkSession)
-    return pages.select("page_id", "url", "html").mapInPandas(run, LINK_SCHEMA)
+    def links_of(html: str, url: str | None) -> Iterator[tuple[str]]:
+        seen = set()
+        for element, text in parse(html).nodes():
+            href = element.attrs.get("href") if text is None and element.tag == "a" else None
+            if href is None:
+                continue
+            try:
+                link = urljoin(url or "", href)
+            except ValueError:  # not a link that can be resolved
+                continue
+            if link not in seen:
+                seen.add(link)
+                yield (link,)
+
+    return from_pages(pages, links_of, LINK_SCHEMA, "url")
 
 
 def real_listing_pages(pages: DataFrame, min_cards: int = 5) -> DataFrame:

@@ -1,6 +1,6 @@
 """Records from pages of unknown layout; the pages are made up for these tests."""
 
-from rillet.operators import elements
+from rillet.operators import elements, html
 
 
 def page(spark, *pages):
@@ -67,3 +67,18 @@ def test_selected_elements_can_be_void_or_open(spark):
     html = "<div><meta itemprop=x content=1><p itemprop=x>one<p itemprop=x> two </div><p itemprop=y>three"
     rows = elements.select_by_attribute(page(spark, html), "itemprop", ["x"]).collect()
     assert [tuple(r)[1:] for r in rows] == [(0, "x", ""), (1, "x", "one"), (2, "x", "two")]
+
+
+def test_rows_are_handed_on_before_all_are_made():
+    made = []
+    rows = ((made.append(n), n, "x" * 1_000) for n in range(100_000))
+    first = next(elements.blocks(rows))
+    assert len(first) == len(made) == 4_000_000 // 1_000
+    assert [len(block) for block in elements.blocks((n,) for n in range(12_000))] == [5_000, 5_000, 2_000]
+
+
+def test_page_with_more_rows_than_a_block(spark):
+    links = "".join(f"<a href=/{n}>" for n in range(12_000))
+    pages = spark.createDataFrame([(7, "http://a.example/", links), (8, None, "<a href=x>"), (9, "", None)], "page_id long, url string, html string")
+    rows = html.page_links(pages).collect()
+    assert [(r.page_id, r.link) for r in rows] == [(7, f"http://a.example/{n}") for n in range(12_000)] + [(8, "x")]
