@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,20 +12,16 @@ from pyspark.sql import types as T
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, non-null values and exact distinct non-null values.
 
-    A single aggregate pass; Spark plans the distinct counts with one expand and a
-    partial aggregate per column.
+    Each column is counted on its own, so that a task holds the distinct values of one column at a
+    time and a stored table's columns are each read once. An expensive ``df`` is better stored first.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
+    def counts(f: T.StructField) -> DataFrame:
         c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"_nn{i}"), F.count_distinct(c).alias(f"_d{i}")]
-    a = df.agg(*aggs)
-    parts = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                      F.col("_rows").alias("row_count"), F.col(f"_nn{i}").alias("non_null"),
-                      F.col(f"_d{i}").alias("distinct_values"))
-             for i, f in enumerate(fields)]
-    return a.select(F.inline(F.array(*parts)))
+        return df.agg(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                      F.count(F.lit(1)).alias("row_count"), F.count(c).alias("non_null"),
+                      F.count_distinct(c).alias("distinct_values"))
+
+    return reduce(DataFrame.unionAll, map(counts, df.schema.fields))
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
